@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 # One field: a quoted run ("..." with "" escapes) or a run of non-commas,
 # anchored just after the start of the line or a comma. The look-behind
-# keeps empty fields (",,") without consuming the separator.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# keeps empty fields (",,") without consuming the separator. The quoted
+# run is written unrolled with possessive quantifiers ("[^"]*+ then
+# (""[^"]*+)*+) so that matching a long field neither backtracks nor
+# recurses once per character.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def raw_csv_fields(line: str | Column) -> Column:
