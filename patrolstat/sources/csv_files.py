@@ -42,6 +42,9 @@ def read_csv(spark: SparkSession, path: str | list[str], columns: list[str],
     schema = text_schema(columns)
     if drop_malformed:
         schema = text_schema([*columns, _CORRUPT])
+        # With CSV column pruning the parser only tokenises the columns a
+        # query reads and cannot see a missing or an extra field.
+        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     try:
         df = _reader(spark, header, recursive).schema(schema).csv(path)
     except AnalysisException as error:
@@ -49,7 +52,10 @@ def read_csv(spark: SparkSession, path: str | list[str], columns: list[str],
             return spark.createDataFrame([], text_schema(columns))
         raise
     if drop_malformed:
-        df = df.where(df[_CORRUPT].isNull()).drop(_CORRUPT)
+        # The filter also names a data column: Spark rejects queries whose
+        # only column is the corrupt-record one (e.g. a plain count).
+        well_formed = df[_CORRUPT].isNull() & (df[columns[0]].isNull() | df[columns[0]].isNotNull())
+        df = df.where(well_formed).drop(_CORRUPT)
     return clean_text(df)
 
 

@@ -25,9 +25,11 @@ def _unsafe(value: Column, detail: bool) -> Column:
 
 def format_report_lines(report: DataFrame, keys: Sequence[str], details: Sequence[str],
                         freq: str = "freq", reports: str = "reports",
-                        strip_parentheses: bool = False) -> DataFrame:
+                        strip_parentheses: bool = False,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """One ``line`` per report row. With ``strip_parentheses`` every '(' and
-    ')' is removed after formatting (the legacy layout)."""
+    ')' is removed after formatting (the legacy layout). ``keep`` columns
+    are carried alongside, e.g. to partition the written files."""
     entry_text = F.transform(reports, lambda e: F.concat_ws(
         ",", *[e[d] for d in details], e[freq].cast("string")))
     line = F.concat(F.concat_ws(",", *[F.col(k) for k in keys]), F.lit(",["),
@@ -42,7 +44,7 @@ def format_report_lines(report: DataFrame, keys: Sequence[str], details: Sequenc
         F.concat_ws("|", *[F.col(k) for k in keys])))).otherwise(line)
     if strip_parentheses:
         checked = F.translate(checked, "()", "")
-    return report.select(checked.alias("line"))
+    return report.select(*keep, checked.alias("line"))
 
 
 def _or_all(conditions: list[Column]) -> Column:
