@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.functions.text import clean_text
+from patrolstat.functions.text import clean_text, not_blank
 from patrolstat.operators.voting import rank_votes, tally_votes, top_votes
 from patrolstat.plans.sqlparts import blank
 from patrolstat.schemas import AREA_PROFILE_COLUMNS, CLASS_LEVELS
@@ -30,22 +30,22 @@ from patrolstat.sources.tables import read_table
 def output_area_links(postcodes: DataFrame) -> DataFrame:
     """Distinct (oa_code, lsoa_code, lsoa_name) links with non-blank codes
     and the number of distinct postcodes (pcd7) supporting each."""
-    p = clean_text(postcodes.select("pcd7", "oa_code", "lsoa_code", "lsoa_name"))
-    return (p.where((F.col("oa_code") != "") & (F.col("lsoa_code") != ""))
-             .groupBy("oa_code", "lsoa_code", "lsoa_name")
+    linked = postcodes.where(not_blank("oa_code") & not_blank("lsoa_code"))
+    p = clean_text(linked.select("pcd7", "oa_code", "lsoa_code", "lsoa_name"))
+    return (p.groupBy("oa_code", "lsoa_code", "lsoa_name")
              .agg(F.count_distinct("pcd7").alias("postcodes")))
 
 
 def area_votes(classes: DataFrame, postcodes: DataFrame) -> DataFrame:
     """One row per distinct link whose OA is fully classified: lsoa_code,
     lsoa_name, region_code, region_name and the three class names."""
-    p = clean_text(postcodes.select("oa_code", "lsoa_code", "lsoa_name"))
-    links = (p.where((F.col("oa_code") != "") & (F.col("lsoa_code") != ""))
-              .distinct())
-    c = clean_text(classes.select("oa_code", "region_code", "region_name", *CLASS_LEVELS))
-    classified = c.where(F.col("oa_code") != "")
+    linked = postcodes.where(not_blank("oa_code") & not_blank("lsoa_code"))
+    links = clean_text(linked.select("oa_code", "lsoa_code", "lsoa_name")).distinct()
+    classified = classes.where(not_blank("oa_code"))
     for level in CLASS_LEVELS:
-        classified = classified.where(F.col(level) != "")
+        classified = classified.where(not_blank(level))
+    classified = clean_text(classified.select("oa_code", "region_code", "region_name",
+                                              *CLASS_LEVELS))
     return (links.join(classified, "oa_code")
                  .select("lsoa_code", "lsoa_name", "region_code", "region_name",
                          *CLASS_LEVELS))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.functions.text import clean_text, file_month
+from patrolstat.functions.text import clean_text, file_month, not_blank
 from patrolstat.operators.latest import latest_by_key
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
 from patrolstat.plans.sqlparts import blank
@@ -23,7 +23,7 @@ OUTCOME_EVENT_COLUMNS = ["crime_id", "month", "outcome_type"]
 
 
 def _identified(crimes: DataFrame) -> DataFrame:
-    return clean_text(crimes.select(*STREET_TABLE_COLUMNS)).where(F.col("crime_id") != "")
+    return clean_text(crimes.where(not_blank("crime_id")).select(*STREET_TABLE_COLUMNS))
 
 
 def latest_crimes(crimes: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def crime_outcome_merge(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
         "crime_id", file_month("source_file").alias("file_month"), "outcome")
     street_latest = (street.groupBy("crime_id")
                            .agg(F.max(F.struct("file_month", "outcome")).alias("s")))
-    events = (clean_text(outcomes.select(*OUTCOME_EVENT_COLUMNS))
-              .where((F.col("crime_id") != "") & (F.col("outcome_type") != "")))
+    events = clean_text(outcomes.where(not_blank("crime_id") & not_blank("outcome_type"))
+                        .select(*OUTCOME_EVENT_COLUMNS))
     event_latest = (events.groupBy("crime_id")
                           .agg(F.max(F.struct("month", "outcome_type")).alias("e")))
     merged = street_latest.join(event_latest, "crime_id", "left")
@@ -67,8 +67,8 @@ def crime_outcome_merge(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
 def crime_outcome_history(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
     """Per crime id of the outcome events: its distinct (month,
     outcome_type) events in order, and whether it has a street row."""
-    events = (clean_text(outcomes.select(*OUTCOME_EVENT_COLUMNS))
-              .where(F.col("crime_id") != "").distinct())
+    events = clean_text(outcomes.where(not_blank("crime_id"))
+                        .select(*OUTCOME_EVENT_COLUMNS)).distinct()
     history = (events.groupBy("crime_id")
                      .agg(F.sort_array(F.collect_list(F.struct("month", "outcome_type")))
                           .alias("events")))

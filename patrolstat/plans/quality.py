@@ -31,7 +31,7 @@ def duplicate_crime_ids(crimes: DataFrame) -> DataFrame:
     aggregate that collapses exact repeats before any shuffle; the second
     aggregate sums copies and counts versions per id.
     """
-    rows = clean_text(crimes.select(*STREET_TABLE_COLUMNS)).where(F.col("crime_id") != "")
+    rows = clean_text(crimes.where(not_blank("crime_id")).select(*STREET_TABLE_COLUMNS))
     versions = rows.groupBy(*STREET_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("crime_id")
                     .agg(F.sum("_n").cast("bigint").alias("copies"),

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.functions.text import clean_text, force_from_source_file
+from patrolstat.functions.text import clean_text, force_from_source_file, not_blank
 from patrolstat.operators.frequency import count_by, frequency_report
+from patrolstat.operators.joins import join_small_side
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile
 from patrolstat.plans.sqlparts import blank, report_sql
 from patrolstat.schemas import (
@@ -35,10 +36,10 @@ def enrich_crimes(crimes: DataFrame, profile: DataFrame, columns: list[str]) ->
     levels) and crime columns; blanks come out as ''.
     """
     crime_cols = [c for c in columns if c not in AREA_KEYS]
-    c = clean_text(crimes.select("lsoa_code", "lsoa_name", *crime_cols))
-    c = c.where((F.col("lsoa_code") != "") & (F.col("lsoa_name") != ""))
+    located = crimes.where(not_blank("lsoa_code") & not_blank("lsoa_name"))
+    c = clean_text(located.select("lsoa_code", "lsoa_name", *crime_cols))
     areas = profile.select(*AREA_KEYS)
-    return c.join(areas, ["lsoa_code", "lsoa_name"]).select(*columns)
+    return join_small_side(c, areas, ["lsoa_code", "lsoa_name"]).select(*columns)
 
 
 def street_enriched(crimes: DataFrame, profile: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
                     .withColumn("_matched", F.lit(True)))
     codes = (profile.select("lsoa_code").distinct()
                     .withColumn("_known", F.lit(True)))
-    flagged = (per_area.join(pairs, ["lsoa_code", "lsoa_name"], "left")
-                       .join(codes, "lsoa_code", "left"))
+    flagged = join_small_side(join_small_side(per_area, pairs, ["lsoa_code", "lsoa_name"], "left"),
+                              codes, ["lsoa_code"], "left")
     reason = (F.when((F.col("lsoa_code") == "") | (F.col("lsoa_name") == ""), "blank_area")
                .when(F.col("_matched").isNotNull(), F.lit(None))
                .when(F.col("_known").isNotNull(), "name_mismatch")

@@ -12,9 +12,9 @@ kind is recognised from a folder name in the path. Per file:
   row, any other count sends the line to quarantine with the reason.
 
 Plan: the header of each file is joined back to its lines on ``path``.
-The header side has one row per file; AQE broadcasts it when its measured
-size is small and otherwise splits a file that holds a large share of all
-lines across tasks (skew join). Splitting runs in the JVM
+The header side has one row per file; it is broadcast when its measured
+size is small (``operators.joins``), and otherwise the shuffle join lets
+AQE split a file that holds a large share of all lines across tasks. Splitting runs in the JVM
 (``functions.csvline``).
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolstat.functions.csvline import split_csv_line
+from patrolstat.operators.joins import join_small_side
 from patrolstat.schemas import POSTCODE_COLUMNS, STOP_SEARCH_COLUMNS, STREET_COLUMNS
 
 
@@ -65,9 +66,9 @@ def data_lines(feed: DataFrame, kind: FileKind) -> DataFrame:
     lines = clean_lines(feed.where(F.col("path").contains(kind.marker)))
     headers = (lines.where(F.col("line_no") == 1)
                     .select("path", F.col("line").alias("_header")))
-    body = (lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-                 .join(headers, "path", "left")
-                 .where(F.col("_header").isNull() | (F.col("line") != F.col("_header"))))
+    body = join_small_side(lines.where((F.col("line_no") != 1) & (F.col("line") != "")),
+                           headers, ["path"], "left")
+    body = body.where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
     return body.select("path", "line_no", "line", split_csv_line("line").alias("_fields"))
 
 
@@ -75,8 +76,10 @@ def load_rows(feed: DataFrame, kind: FileKind) -> DataFrame:
     """Lines with exactly the kind's field count, as typed text rows."""
     lines = data_lines(feed, kind)
     good = lines.where(F.size("_fields") == kind.field_count)
+    # get() rather than [i]: the optimizer may evaluate a later filter on a
+    # field before the field-count filter, and get() is safe on short lines.
     return good.select("path", "line_no", *[
-        F.col("_fields")[i].alias(name) for i, name in enumerate(kind.columns)])
+        F.get("_fields", i).alias(name) for i, name in enumerate(kind.columns)])
 
 
 def quarantined(feed: DataFrame, kind: FileKind) -> DataFrame:

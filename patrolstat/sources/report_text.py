@@ -68,14 +68,14 @@ def parse_report_lines(lines: DataFrame, keys: Sequence[str], details: Sequence[
     """Nested report rows from report text lines (the inverse of
     ``format_report_lines``)."""
     parts = F.split(F.col(column), ",", len(keys) + 1)
-    rest = parts[len(keys)]
+    rest = F.get(parts, len(keys))
     body = F.when(rest.startswith("[") & rest.endswith("]"),
                   F.substr(rest, F.lit(2), F.length(rest) - 2)).otherwise(rest)
     entries = F.transform(F.split(body, ", ", -1), lambda e: F.split(e, ",", -1))
     nested = F.transform(entries, lambda f: F.struct(
-        *[f[i].alias(d) for i, d in enumerate(details)],
-        f[len(details)].cast("bigint").alias(freq)))
-    return lines.select(*[parts[i].alias(k) for i, k in enumerate(keys)],
+        *[F.get(f, i).alias(d) for i, d in enumerate(details)],
+        F.get(f, len(details)).cast("bigint").alias(freq)))
+    return lines.select(*[F.get(parts, i).alias(k) for i, k in enumerate(keys)],
                         nested.alias(reports))
 
 
