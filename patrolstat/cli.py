@@ -24,6 +24,14 @@ Jobs:
   ethnicity-documents    stop-and-search files -> ethnicity collection
   gender-documents       stop-and-search files -> gender collection
   load-delivery          raw delivery (folder of files or feed table) -> tables
+  delivery-crime-documents  raw delivery + classification + lookup -> area collection
+  delivery-searches-by-ethnicity  raw delivery -> report text
+  merge-latest-crimes    current crimes table + new street files -> new current table
+  crime-outcome-merge    street files + outcome files -> latest outcome per crime
+  stream-report          landing folder of Parquet rows -> running report change log
+  current-report         change log -> current report (Parquet or report text)
+  stream-load-delivery   landing folder of delivered lines -> loaded table, exactly once
+  incremental-crime-report  street files + profile -> month-by-month report store
 """
 
 from __future__ import annotations
@@ -34,15 +42,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.plans import classifier, documents, searches, street
+from patrolstat.plans import classifier, crimes, documents, incremental, searches, street
+from patrolstat.plans.delivery import delivery_crime_documents, delivery_searches_by_ethnicity
+from patrolstat.plans.quality import STREET_TABLE_COLUMNS
+from patrolstat.sources.feed import FILE_KINDS
+from patrolstat.streaming import feed_stream, running
 from patrolstat.plans.areas import area_profile
 from patrolstat.plans.delivery import (
     feed_line_quarantine, postcode_lookup_load, stop_search_files_load, street_files_load,
 )
 from patrolstat.plans.exports import read_enriched_csv, strip_header
 from patrolstat.schemas import (
-    AREA_CLASS_COLUMNS, AREA_PROFILE_COLUMNS, ML_DATASET_COLUMNS, POSTCODE_COLUMNS,
-    STOP_SEARCH_COLUMNS, STREET_COLUMNS,
+    AREA_CLASS_COLUMNS, AREA_PROFILE_COLUMNS, ML_DATASET_COLUMNS, OUTCOME_COLUMNS,
+    POSTCODE_COLUMNS, STOP_SEARCH_COLUMNS, STREET_COLUMNS,
 )
 from patrolstat.session import build_session
 from patrolstat.sources.csv_files import read_csv, write_csv
@@ -56,10 +68,16 @@ def _searches(spark: SparkSession, args) -> DataFrame:
                     missing_ok=getattr(args, "missing_ok", False))
 
 
+def _source_file() -> F.Column:
+    """The delivered file a row came from as 'yyyy-MM/<file name>': its
+    monthly folder and name, the last two segments of its path."""
+    return F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
+
+
 def _street(spark: SparkSession, path: str) -> DataFrame:
     """Street files at any depth, with the file each row came from."""
     rows = read_csv(spark, path, STREET_COLUMNS, header=True, recursive=True)
-    return rows.withColumn("source_file", F.input_file_name())
+    return rows.withColumn("source_file", _source_file())
 
 
 def _profile(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +127,7 @@ def run_outcomes_by_legislation(spark, args):
 
 
 def _with_input_file(df: DataFrame) -> DataFrame:
-    return df.withColumn("source_file", F.input_file_name())
+    return df.withColumn("source_file", _source_file())
 
 
 def run_outcomes_by_force_legislation(spark, args):
@@ -169,6 +187,88 @@ def run_load_delivery(spark, args):
     feed_line_quarantine(feed).write.mode(args.mode).parquet(f"{out}/quarantine")
 
 
+def _feed(spark: SparkSession, args) -> DataFrame:
+    if args.feed_table:
+        return spark.read.parquet(args.input)
+    return feed_from_text_files(spark, args.input)
+
+
+def run_delivery_crime_documents(spark, args):
+    classes = read_csv(spark, args.classes, AREA_CLASS_COLUMNS)
+    lookup = read_csv(spark, args.lookup, POSTCODE_COLUMNS)
+    docs = delivery_crime_documents(_feed(spark, args), classes, lookup)
+    write_documents(docs, args.collection, mode=args.mode)
+
+
+def run_delivery_searches_by_ethnicity(spark, args):
+    write_report_text(delivery_searches_by_ethnicity(_feed(spark, args)), args.output,
+                      searches.ETHNICITY_KEYS, searches.ETHNICITY_DETAILS, mode=args.mode)
+
+
+def run_merge_latest_crimes(spark, args):
+    """Upsert: a crime's row is replaced only by one from a newer file. The
+    merged table is written to a new folder; rerunning with the same
+    files gives the same table."""
+    incoming = _street(spark, args.input).select(*STREET_TABLE_COLUMNS)
+    if args.current:
+        merged = crimes.merge_latest_crimes(spark.read.parquet(args.current), incoming)
+    else:
+        merged = crimes.latest_crimes(incoming)
+    merged.write.mode(args.mode).parquet(args.output)
+
+
+def run_crime_outcome_merge(spark, args):
+    street_rows = _street(spark, args.input)
+    outcomes = read_csv(spark, args.outcomes, OUTCOME_COLUMNS)
+    crimes.crime_outcome_merge(street_rows, outcomes).write.mode(args.mode).parquet(args.output)
+
+
+REPORTS = {
+    "ethnicity": (searches.ETHNICITY_KEYS, searches.ETHNICITY_DETAILS, None),
+    "gender-hour": (searches.GENDER_HOUR_KEYS, searches.GENDER_HOUR_DETAILS, searches.with_hour),
+    "legislation": (["legislation"], searches.LEGISLATION_DETAILS, None),
+    "outcome-counts": (["outcome"], [], None),
+    "monthly-counts": (["falls_within", "month"], [], None),
+}
+
+
+def run_stream_report(spark, args):
+    """Keep a report current from Parquet rows landing in a folder."""
+    keys, details, prepare = REPORTS[args.report]
+    sample = spark.read.parquet(args.input)
+    rows = spark.readStream.schema(sample.schema).parquet(args.input)
+    if prepare:
+        rows = prepare(rows)
+    query = running.start_running_counts(
+        rows, [*keys, *details], args.changes, args.checkpoint,
+        available_now=not args.continuous, processing_time=args.interval)
+    query.awaitTermination()
+
+
+def run_current_report(spark, args):
+    keys, details, _ = REPORTS[args.report]
+    if details:
+        report = running.current_report(spark, args.changes, keys, details)
+    else:
+        report = running.current_counts(spark, args.changes, keys)
+    report.write.mode(args.mode).parquet(args.output)
+
+
+def run_stream_load_delivery(spark, args):
+    kind = {k.name: k for k in FILE_KINDS}[args.kind]
+    query = feed_stream.start_feed_load(
+        spark, args.input, kind, args.output, args.quarantine, args.checkpoint,
+        max_files_per_trigger=args.max_files_per_trigger, available_now=not args.continuous)
+    query.awaitTermination()
+
+
+def run_incremental_crime_report(spark, args):
+    street_rows = _street(spark, args.input)
+    profile = _profile(spark, args.profile)
+    incremental.run_incremental(spark, street_rows, profile, args.output,
+                                max_months=args.max_months, rerun=args.rerun or None)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patrolstat", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -208,9 +308,32 @@ def _parser() -> argparse.ArgumentParser:
                       ("ethnicity-documents", run_ethnicity_documents),
                       ("gender-documents", run_gender_documents)]:
         job(name, run, "input", output="collection", mode="append")
-    p = job("load-delivery", run_load_delivery, "input")
-    p.add_argument("--feed-table", action="store_true",
-                   help="input is a Parquet table of (path, line_no, line)")
+    for name, run, extra, output in [
+            ("load-delivery", run_load_delivery, (), "output"),
+            ("delivery-crime-documents", run_delivery_crime_documents, ("classes", "lookup"),
+             "collection"),
+            ("delivery-searches-by-ethnicity", run_delivery_searches_by_ethnicity, (), "output")]:
+        p = job(name, run, "input", *extra, output=output,
+                mode="append" if output == "collection" else "error")
+        p.add_argument("--feed-table", action="store_true",
+                       help="input is a Parquet table of (path, line_no, line)")
+    p = job("merge-latest-crimes", run_merge_latest_crimes, "input")
+    p.add_argument("--current", default=None, help="current crimes table (Parquet)")
+    job("crime-outcome-merge", run_crime_outcome_merge, "input", "outcomes")
+    p = job("stream-report", run_stream_report, "input", "checkpoint", output="changes")
+    p.add_argument("--report", choices=sorted(REPORTS), required=True)
+    p.add_argument("--continuous", action="store_true", help="keep running")
+    p.add_argument("--interval", default="1 minute", help="trigger interval when continuous")
+    p = job("current-report", run_current_report, "changes")
+    p.add_argument("--report", choices=sorted(REPORTS), required=True)
+    p = job("stream-load-delivery", run_stream_load_delivery, "input", "quarantine",
+            "checkpoint")
+    p.add_argument("--kind", choices=[k.name for k in FILE_KINDS], required=True)
+    p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--continuous", action="store_true", help="keep running")
+    p = job("incremental-crime-report", run_incremental_crime_report, "input", "profile")
+    p.add_argument("--max-months", type=int, default=None)
+    p.add_argument("--rerun", nargs="*", default=[], help="file months to process again")
     return parser
 
 

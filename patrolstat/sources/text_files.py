@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def feed_from_text_files(spark: SparkSession, root: str) -> DataFrame:
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(root).withColumn("path", F.input_file_name()))
+    files = (spark.read.option("recursiveFileLookup", True)
+             .text(root, wholetext=True).withColumn("path", F.input_file_name()))
     lines = files.select("path", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -108,3 +108,61 @@ def test_area_profile_job(spark, tmp_path):
     direct = area_profile(read_csv(spark, str(classes), AREA_CLASS_COLUMNS),
                           read_csv(spark, str(lookup), POSTCODE_COLUMNS))
     assert direct.count() == 1
+
+
+STREET_HEADER = ("Crime ID,Month,Reported by,Falls within,Longitude,Latitude,Location,"
+                 "LSOA code,LSOA name,Crime type,Last outcome category,Context")
+
+
+def _crime(crime_id, month, outcome):
+    return f"{crime_id},{month},P,P,-1.0,52.0,On or near A,L1,Town 1,Burglary,{outcome},"
+
+
+def test_merge_latest_crimes_is_idempotent(spark, tmp_path):
+    street = tmp_path / "street"
+    _write(str(street / "2016-01" / "2016-01-testshire-street.csv"),
+           [STREET_HEADER, _crime("c1", "2016-01", "Under investigation"),
+            _crime("c2", "2016-01", "Local resolution")])
+    _write(str(street / "2016-03" / "2016-03-testshire-street.csv"),
+           [STREET_HEADER, _crime("c1", "2016-01", "Offender given a caution")])
+    first = str(tmp_path / "current1")
+    main(["merge-latest-crimes", "--input", str(street), "--output", first])
+    rows = {r.crime_id: (r.outcome, r.source_file) for r in spark.read.parquet(first).collect()}
+    assert rows == {"c1": ("Offender given a caution", "2016-03/2016-03-testshire-street.csv"),
+                    "c2": ("Local resolution", "2016-01/2016-01-testshire-street.csv")}
+    second = str(tmp_path / "current2")
+    main(["merge-latest-crimes", "--input", str(street), "--current", first, "--output", second])
+    again = {r.crime_id: (r.outcome, r.source_file) for r in spark.read.parquet(second).collect()}
+    assert again == rows
+
+
+def test_load_delivery_from_text_files(spark, tmp_path):
+    delivery = tmp_path / "delivery-001"
+    _write(str(delivery / "street" / "2016-01" / "2016-01-testshire-street.csv"),
+           ["\ufeff" + STREET_HEADER, _crime("c1", "2016-01", ""), "c2,2016-01", STREET_HEADER])
+    out = str(tmp_path / "loaded")
+    main(["load-delivery", "--input", str(delivery), "--output", out])
+    loaded = spark.read.parquet(f"{out}/street").collect()
+    assert [(r.line_no, r.crime_id, r.outcome) for r in loaded] == [(2, "c1", "")]
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.line_no, r.fields, r.reason) for r in quarantine] == [(3, 2, "too_few_fields")]
+
+
+def test_stream_report_jobs(spark, tmp_path, search_tree):
+    landing = str(tmp_path / "landing")
+    rows = read_csv(spark, search_tree, [c.lower() for c in [
+        "search_type", "search_date", "part_of_operation", "operation", "latitude", "longitude",
+        "gender", "age_range", "self_ethnicity", "officer_ethnicity", "legislation",
+        "obj_of_search", "outcome", "outcome_linked", "clothing_removal"]])
+    rows.write.parquet(landing)
+    changes, checkpoint = str(tmp_path / "changes"), str(tmp_path / "ckpt")
+    main(["stream-report", "--input", landing, "--checkpoint", checkpoint, "--changes", changes,
+          "--report", "legislation"])
+    rows.write.mode("append").parquet(landing)
+    main(["stream-report", "--input", landing, "--checkpoint", checkpoint, "--changes", changes,
+          "--report", "legislation"])
+    out = str(tmp_path / "current")
+    main(["current-report", "--changes", changes, "--output", out, "--report", "legislation"])
+    report = spark.read.parquet(out).collect()
+    assert [(r.legislation, [e.freq for e in r.reports]) for r in report] == [
+        ("Misuse of Drugs Act 1971 (section 23)", [12])]
