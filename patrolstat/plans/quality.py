@@ -10,7 +10,7 @@ from patrolstat.functions.text import (
 )
 from patrolstat.plans.searches import SEARCH_SUFFIX
 from patrolstat.plans.sqlparts import blank
-from patrolstat.plans.street import force_sql
+from patrolstat.plans.street import NO_SUSPECT, force_sql
 from patrolstat.sources.tables import read_table
 
 STREET_TABLE_COLUMNS = [
@@ -126,3 +126,45 @@ EXACT_DISTINCT_LOCATIONS_BY_AREA_SQL = f"""
 SELECT lsoa_code, count(DISTINCT {blank('location')}) AS locations
 FROM street_crimes WHERE {blank('lsoa_code')} <> '' GROUP BY ALL
 """
+
+
+def crime_type_monthly_counts(crimes: DataFrame) -> DataFrame:
+    """Crimes per crime month and crime type, with how many closed with no
+    suspect identified: the monthly trend behind the classifier's base
+    rates. Rows count in their own month, late-filed ones included."""
+    rows = clean_text(crimes.select("month", "crime_type", "outcome"))
+    hit = F.when(F.col("outcome") == NO_SUSPECT, 1).otherwise(0)
+    return (rows.groupBy("month", "crime_type")
+                .agg(F.count(F.lit(1)).alias("crimes"),
+                     F.sum(hit).cast("bigint").alias("no_suspect")))
+
+
+def outcome_type_counts(outcomes: DataFrame) -> DataFrame:
+    """Outcome events per outcome type (blank as ''), and the number of
+    distinct crimes each type was published for."""
+    rows = clean_text(outcomes.select("crime_id", "outcome_type"))
+    per_crime = rows.groupBy("outcome_type", "crime_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_crime.groupBy("outcome_type")
+                     .agg(F.sum("_n").cast("bigint").alias("events"),
+                          F.count(F.lit(1)).alias("crimes")))
+
+
+def crime_type_monthly_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crime_type_monthly_counts(read_table(spark, tables_dir, "street_crimes"))
+
+
+def outcome_type_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcome_type_counts(read_table(spark, tables_dir, "crime_outcomes"))
+
+
+CRIME_TYPE_MONTHLY_COUNTS_SQL = f"""
+SELECT {blank('month')} AS month, {blank('crime_type')} AS crime_type, count(*) AS crimes,
+       count(*) FILTER (WHERE outcome = '{NO_SUSPECT}') AS no_suspect
+FROM street_crimes GROUP BY ALL
+"""
+
+OUTCOME_TYPE_COUNTS_SQL = f"""
+SELECT {blank('outcome_type')} AS outcome_type, count(*) AS events,
+       count(DISTINCT crime_id) AS crimes
+FROM crime_outcomes GROUP BY ALL
+"""
