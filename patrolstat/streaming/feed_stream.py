@@ -28,7 +28,11 @@ FEED_SCHEMA = StructType([
 def start_feed_load(spark: SparkSession, landing_dir: str, kind: FileKind, target_dir: str,
                     quarantine_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    processing_time: str | None = None) -> StreamingQuery:
+    """Start loading landed files of ``kind``. With ``available_now`` the
+    query loads what has landed and stops; otherwise it checks for new
+    files every ``processing_time``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,6 +49,8 @@ def start_feed_load(spark: SparkSession, landing_dir: str, kind: FileKind, targe
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
