@@ -48,7 +48,11 @@ def join_small_side(large: DataFrame, small: DataFrame, on: Sequence[str], how:
                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` only when its
     measured size is within ``max_bytes``."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if measured_bytes(small) <= max_bytes:
-        small = F.broadcast(small)
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if measured_bytes(cached) <= max_bytes:
+        # Kept cached (at most max_bytes) so the broadcast reads the
+        # measured rows instead of recomputing them.
+        return large.join(F.broadcast(cached), list(on), how)
+    # Too large to broadcast: release the cache and shuffle both sides.
+    cached.unpersist()
     return large.join(small, list(on), how)
