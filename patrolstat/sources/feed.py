@@ -57,13 +57,14 @@ def clean_lines(feed: DataFrame) -> DataFrame:
     no_cr = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     no_bom = F.when((F.col("line_no") == 1) & no_cr.startswith("\ufeff"),
                     F.substr(no_cr, F.lit(2))).otherwise(no_cr)
-    return feed.select("path", "line_no", no_bom.alias("line"))
+    return feed.withColumn("line", no_bom)
 
 
 def data_lines(feed: DataFrame, kind: FileKind) -> DataFrame:
     """Cleaned, non-empty, non-header lines of one kind's files, with the
     split fields in ``_fields``."""
-    lines = clean_lines(feed.where(F.col("path").contains(kind.marker)))
+    lines = clean_lines(feed.where(F.col("path").contains(kind.marker))
+                        .select("path", "line_no", "line"))
     headers = (lines.where(F.col("line_no") == 1)
                     .select("path", F.col("line").alias("_header")))
     body = join_small_side(lines.where((F.col("line_no") != 1) & (F.col("line") != "")),
@@ -90,10 +91,30 @@ def quarantined(feed: DataFrame, kind: FileKind) -> DataFrame:
     return bad.select("path", "line_no", "fields", reason.alias("reason"), "line")
 
 
-def quarantine_all(feed: DataFrame) -> DataFrame:
-    """Quarantined lines of every known file kind."""
-    parts = [quarantined(feed, kind) for kind in FILE_KINDS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _kind_tags(kinds: tuple[FileKind, ...]) -> F.Column:
+    """array<int> of the field counts of the kinds whose folder marker the
+    path contains (usually exactly one)."""
+    tags = F.array(*[F.when(F.col("path").contains(k.marker), F.lit(k.field_count))
+                     for k in kinds])
+    return F.filter(tags, lambda t: t.isNotNull())
+
+
+def quarantine_all(feed: DataFrame, kinds: tuple[FileKind, ...] = FILE_KINDS) -> DataFrame:
+    """Quarantined lines of every known file kind, in one pass: each line
+    is tagged with its kind's field count, all files share one header
+    join, and lines of paths of no known kind are skipped."""
+    known = F.lit(False)
+    for k in kinds:
+        known = known | F.col("path").contains(k.marker)
+    tagged = (feed.where(known)
+                  .select("path", "line_no", "line", F.explode(_kind_tags(kinds)).alias("_want")))
+    lines = clean_lines(tagged)
+    headers = (lines.where(F.col("line_no") == 1)
+                    .select("path", "_want", F.col("line").alias("_header")))
+    body = join_small_side(lines.where((F.col("line_no") != 1) & (F.col("line") != "")),
+                           headers, ["path", "_want"], "left")
+    body = body.where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
+    counted = body.withColumn("fields", F.size(split_csv_line("line")).cast("bigint"))
+    bad = counted.where(F.col("fields") != F.col("_want"))
+    reason = F.when(F.col("fields") < F.col("_want"), "too_few_fields").otherwise("too_many_fields")
+    return bad.select("path", "line_no", "fields", reason.alias("reason"), "line")
