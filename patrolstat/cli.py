@@ -29,7 +29,8 @@ Jobs:
   merge-latest-crimes    current crimes table + new street files -> new current table
   crime-outcome-merge    street files + outcome files -> latest outcome per crime
   stream-report          landing folder of Parquet rows -> running report change log
-  current-report         change log -> current report (Parquet or report text)
+  current-report         change log (+ snapshot) -> current report (Parquet)
+  compact-report         change log (+ earlier snapshot) -> new snapshot folder
   stream-load-delivery   landing folder of delivered lines -> loaded table, exactly once
   incremental-crime-report  street files + profile -> month-by-month report store
 """
@@ -248,12 +249,19 @@ def run_stream_report(spark, args):
 def run_current_report(spark, args):
     keys, details, _ = REPORTS[args.report]
     if details:
-        report = running.current_report(spark, args.changes, keys, details)
+        report = running.current_report(spark, args.changes, keys, details,
+                                        snapshot_dir=args.snapshot)
     else:
-        report = running.current_counts(spark, args.changes, keys)
+        report = running.current_counts(spark, args.changes, keys, snapshot_dir=args.snapshot)
     report.write.mode(args.mode).parquet(args.output)
 
 
+def run_compact_report(spark, args):
+    keys, details, _ = REPORTS[args.report]
+    running.compact_changes(spark, args.changes, args.output, [*keys, *details],
+                            previous_snapshot=args.snapshot)
+
+
 def run_stream_load_delivery(spark, args):
     kind = {k.name: k for k in FILE_KINDS}[args.kind]
     query = feed_stream.start_feed_load(
@@ -324,8 +332,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--report", choices=sorted(REPORTS), required=True)
     p.add_argument("--continuous", action="store_true", help="keep running")
     p.add_argument("--interval", default="1 minute", help="trigger interval when continuous")
-    p = job("current-report", run_current_report, "changes")
-    p.add_argument("--report", choices=sorted(REPORTS), required=True)
+    for name, run in [("current-report", run_current_report),
+                      ("compact-report", run_compact_report)]:
+        p = job(name, run, "changes")
+        p.add_argument("--report", choices=sorted(REPORTS), required=True)
+        p.add_argument("--snapshot", default=None, help="earlier compacted snapshot")
     p = job("stream-load-delivery", run_stream_load_delivery, "input", "quarantine",
             "checkpoint")
     p.add_argument("--kind", choices=[k.name for k in FILE_KINDS], required=True)

@@ -46,16 +46,52 @@ def start_running_counts(rows: DataFrame, columns: Sequence[str], changes_dir: s
     return writer.start()
 
 
+def _change_rows(spark: SparkSession, changes_dir: str, columns: Sequence[str],
+                 count_name: str, snapshot_dir: str | None) -> DataFrame:
+    """Change-log rows, preceded by a compacted snapshot when one is given:
+    batches up to the snapshot's batch id come from the snapshot."""
+    log = spark.read.parquet(changes_dir).select(*columns, count_name, "batch_id")
+    if snapshot_dir is None:
+        return log
+    snapshot = spark.read.parquet(snapshot_dir).select(*columns, count_name, "batch_id")
+    upto = snapshot.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return log
+    return snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
+
 def current_counts(spark: SparkSession, changes_dir: str, columns: Sequence[str],
-                   count_name: str = "freq") -> DataFrame:
-    """The latest total per group in the change log."""
-    log = spark.read.parquet(changes_dir)
-    latest = (log.groupBy(*columns)
-                 .agg(F.max(F.struct("batch_id", count_name)).alias("_latest")))
+                   count_name: str = "freq", snapshot_dir: str | None = None) -> DataFrame:
+    """The latest total per group in the change log (and snapshot)."""
+    rows = _change_rows(spark, changes_dir, columns, count_name, snapshot_dir)
+    latest = (rows.groupBy(*columns)
+                  .agg(F.max(F.struct("batch_id", count_name)).alias("_latest")))
     return latest.select(*columns, F.col(f"_latest.{count_name}").alias(count_name))
 
 
 def current_report(spark: SparkSession, changes_dir: str, keys: Sequence[str],
-                   details: Sequence[str]) -> DataFrame:
+                   details: Sequence[str], snapshot_dir: str | None = None) -> DataFrame:
     """The frequency report from the running counts per (keys, details)."""
-    return nest_counts(current_counts(spark, changes_dir, [*keys, *details]), keys, details)
+    counts = current_counts(spark, changes_dir, [*keys, *details], snapshot_dir=snapshot_dir)
+    return nest_counts(counts, keys, details)
+
+
+def compact_changes(spark: SparkSession, changes_dir: str, snapshot_dir: str,
+                    columns: Sequence[str], count_name: str = "freq",
+                    previous_snapshot: str | None = None) -> None:
+    """Fold the change log into a snapshot written to the new folder
+    ``snapshot_dir``: one row per group with its latest total, tagged with
+    the last batch id folded in. Readers given the snapshot skip the log's
+    batches up to that id, so the log's older batch folders may then be
+    removed by whoever runs the stream."""
+    rows = _change_rows(spark, changes_dir, columns, count_name, previous_snapshot).persist()
+    last_batch = rows.agg(F.max("batch_id")).first()[0]
+    if last_batch is None:
+        rows.unpersist()
+        return
+    latest = (rows.groupBy(*columns)
+                  .agg(F.max(F.struct("batch_id", count_name)).alias("_latest")))
+    (latest.select(*columns, F.col(f"_latest.{count_name}").alias(count_name),
+                   F.lit(last_batch).cast("long").alias("batch_id"))
+           .write.parquet(snapshot_dir))
+    rows.unpersist()

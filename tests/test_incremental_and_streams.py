@@ -60,7 +60,16 @@ def test_running_report_across_restart(spark, tmp_path):
     run()
     run()
     got = running.current_report(spark, changes, keys, details)
-    assert spark_rows(got) == spark_rows(frequency_report(crimes, keys, details))
+    want = spark_rows(frequency_report(crimes, keys, details))
+    assert spark_rows(got) == want
+    snapshot = str(tmp_path / "snapshot")
+    running.compact_changes(spark, changes, snapshot, [*keys, *details])
+    crimes.where("month = '2016-03'").write.mode("append").parquet(landing)
+    run()
+    doubled = frequency_report(crimes.unionByName(crimes.where("month = '2016-03'")), keys, details)
+    compacted = running.current_report(spark, changes, keys, details, snapshot_dir=snapshot)
+    assert spark_rows(compacted) == spark_rows(doubled)
+    assert spark_rows(running.current_report(spark, changes, keys, details)) == spark_rows(doubled)
 
 
 def test_feed_stream_loads_each_file_once(spark, tmp_path):
