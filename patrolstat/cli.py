@@ -20,6 +20,7 @@ Jobs:
   street-outcome-counts  street files -> CSV of outcome counts
   street-outcomes-by-force  street files -> one CSV folder per force
   outcome-classifier     ML dataset CSV -> summary CSV, model, rules text
+  score-crimes           ML dataset CSV + saved model -> rows with predictions
   area-documents         enriched CSV -> area collection (JSON lines)
   ethnicity-documents    stop-and-search files -> ethnicity collection
   gender-documents       stop-and-search files -> gender collection
@@ -159,6 +160,11 @@ def run_outcome_classifier(spark, args):
     classifier.export_model(trained, args.model, args.rules)
 
 
+def run_score_crimes(spark, args):
+    ml = read_csv(spark, args.input, ML_DATASET_COLUMNS, header=False)
+    write_csv(classifier.score_crimes(args.model, ml), args.output, mode=args.mode)
+
+
 def run_area_documents(spark, args):
     report = street.crime_by_area(read_enriched_csv(spark, args.input))
     write_documents(documents.area_documents(report), args.collection, mode=args.mode)
@@ -312,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
     job("street-outcomes-by-force", run_street_outcomes_by_force, "input")
     p = job("outcome-classifier", run_outcome_classifier, "input", "model", "rules")
     p.add_argument("--seed", type=int, default=classifier.DEFAULT_SEED)
+    job("score-crimes", run_score_crimes, "input", "model")
     for name, run in [("area-documents", run_area_documents),
                       ("ethnicity-documents", run_ethnicity_documents),
                       ("gender-documents", run_gender_documents)]:
