@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patrolstat.plans.areas import area_profile
 from patrolstat.plans.documents import area_documents
-from patrolstat.plans.searches import searches_by_ethnicity
-from patrolstat.plans.street import crime_by_area, street_enriched
+from patrolstat.plans.searches import ETHNICITY_DETAILS, ETHNICITY_KEYS, searches_by_ethnicity
+from patrolstat.plans.sqlparts import report_sql
+from patrolstat.plans.street import CRIME_DETAILS, crime_by_area, enriched_sql, street_enriched
+from patrolstat.schemas import AREA_KEYS
 from patrolstat.sources.feed import (
-    LOOKUP_FILES, STOP_SEARCH_FILES, STREET_FILES, load_rows, quarantine_all,
+    FILE_KINDS, LOOKUP_FILES, STOP_SEARCH_FILES, STREET_FILES, FileKind, load_rows,
+    quarantine_all,
 )
 from patrolstat.sources.tables import read_table
 
@@ -77,3 +80,65 @@ def delivery_crime_documents_from_tables(spark: SparkSession, tables_dir: str) -
 
 def delivery_searches_by_ethnicity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_searches_by_ethnicity(_feed(spark, tables_dir))
+
+
+# Reference SQL. Cleanup per line, header per file, then CSV fields: with
+# one comma appended, the line is a run of (field, comma) pairs; each
+# pair's comma becomes the unit separator (the quoted alternative comes
+# first, so commas inside quotes stay), the last mark is dropped and the
+# line is split on the marks.
+_FIELD_THEN_COMMA = '("(?:[^"]|"")*"|[^,]*),'
+
+
+def _data_lines_sql(kind: FileKind) -> str:
+    return f"""
+WITH raw AS (
+  SELECT path, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS l1
+  FROM feed_lines WHERE contains(path, '{kind.marker}')),
+c AS (
+  SELECT path, line_no,
+         CASE WHEN line_no = 1 AND prefix(l1, chr(65279)) THEN substr(l1, 2) ELSE l1 END AS line
+  FROM raw),
+h AS (SELECT path, line AS header FROM c WHERE line_no = 1)
+SELECT path, line_no, line, string_split(left(m, length(m) - 1), chr(31)) AS f
+FROM (SELECT c.path, c.line_no, c.line,
+             regexp_replace(c.line || ',', '{_FIELD_THEN_COMMA}', '\\1' || chr(31), 'g') AS m
+      FROM c LEFT JOIN h ON h.path = c.path
+      WHERE c.line_no <> 1 AND c.line <> '' AND (h.header IS NULL OR c.line <> h.header)) AS d
+"""
+
+
+def _unquote_sql(field: str) -> str:
+    return (f"CASE WHEN length({field}) >= 2 AND prefix({field}, '\"') AND suffix({field}, '\"') "
+            f"THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"') "
+            f"ELSE {field} END")
+
+
+def load_rows_sql(kind: FileKind) -> str:
+    fields = ", ".join(f"{_unquote_sql(f'f[{i + 1}]')} AS {name}"
+                       for i, name in enumerate(kind.columns))
+    return (f"SELECT path, line_no, {fields} FROM ({_data_lines_sql(kind)}) AS d "
+            f"WHERE len(f) = {kind.field_count}")
+
+
+def quarantine_sql(kind: FileKind) -> str:
+    n = kind.field_count
+    return (f"SELECT path, line_no, len(f) AS fields, CASE WHEN len(f) < {n} "
+            f"THEN 'too_few_fields' ELSE 'too_many_fields' END AS reason, line "
+            f"FROM ({_data_lines_sql(kind)}) AS d WHERE len(f) <> {n}")
+
+
+STREET_FILES_LOAD_SQL = load_rows_sql(STREET_FILES)
+STOP_SEARCH_FILES_LOAD_SQL = load_rows_sql(STOP_SEARCH_FILES)
+POSTCODE_LOOKUP_LOAD_SQL = load_rows_sql(LOOKUP_FILES)
+FEED_LINE_QUARANTINE_SQL = " UNION ALL ".join(f"({quarantine_sql(k)})" for k in FILE_KINDS)
+
+DELIVERY_SEARCHES_BY_ETHNICITY_SQL = report_sql(
+    STOP_SEARCH_FILES_LOAD_SQL, ETHNICITY_KEYS, ETHNICITY_DETAILS)
+
+DELIVERY_CRIME_DOCUMENTS_SQL = f"""
+SELECT lsoa_code, lsoa_name, super_group, area_group AS "group", sub_group, reports
+FROM ({report_sql(enriched_sql(CRIME_DETAILS, f"({STREET_FILES_LOAD_SQL})"),
+                  AREA_KEYS, CRIME_DETAILS)}) AS r
+"""

@@ -156,21 +156,23 @@ def no_suspect_rate_by_crime_type_from_tables(spark: SparkSession, tables_dir: s
 
 
 # Reference SQL.
-def _enriched_sql(crime_columns: list[str]) -> str:
+def enriched_sql(crime_columns: list[str], crimes: str = "street_crimes") -> str:
+    """Reference SQL pairing crimes (a table name or a parenthesised
+    SELECT) with the area profile."""
     picked = ", ".join(f"{blank('s.' + c)} AS {c}" for c in crime_columns)
     return f"""
 SELECT a.lsoa_code, a.lsoa_name, a.super_group, a.area_group, a.sub_group, {picked}
-FROM street_crimes AS s
+FROM {crimes} AS s
 JOIN ({AREA_PROFILE_SQL}) AS a
   ON a.lsoa_code = s.lsoa_code AND a.lsoa_name = s.lsoa_name
 WHERE {blank('s.lsoa_code')} <> '' AND {blank('s.lsoa_name')} <> ''
 """
 
 
-STREET_ENRICHED_SQL = _enriched_sql(["crime_type", "outcome"])
-STREET_ENRICHED_GEO_SQL = _enriched_sql(
+STREET_ENRICHED_SQL = enriched_sql(["crime_type", "outcome"])
+STREET_ENRICHED_GEO_SQL = enriched_sql(
     ["month", "longitude", "latitude", "crime_type", "outcome"])
-ML_DATASET_SQL = _enriched_sql(
+ML_DATASET_SQL = enriched_sql(
     ["crime_type", "outcome", "month", "longitude", "latitude", "location"])
 
 CRIME_BY_AREA_SQL = report_sql(STREET_ENRICHED_SQL, AREA_KEYS, CRIME_DETAILS)

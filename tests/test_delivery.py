@@ -68,3 +68,21 @@ def test_odd_lines(spark):
     expected_loaded, expected_q = model_load([(path, i + 1, line) for i, line in enumerate(lines)])
     assert Counter(tuple(r) for r in rows) == Counter(expected_loaded["/street/"])
     assert Counter(tuple(r) for r in q) == Counter(expected_q)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loads_match_reference_sql(spark, data_root, folder):
+    from tests.oracle import assert_same, duck
+    tables_dir = f"{data_root}/{folder}"
+    con = duck(tables_dir)
+    cases = [
+        (delivery.street_files_load_from_tables, delivery.STREET_FILES_LOAD_SQL),
+        (delivery.stop_search_files_load_from_tables, delivery.STOP_SEARCH_FILES_LOAD_SQL),
+        (delivery.postcode_lookup_load_from_tables, delivery.POSTCODE_LOOKUP_LOAD_SQL),
+        (delivery.feed_line_quarantine_from_tables, delivery.FEED_LINE_QUARANTINE_SQL),
+        (delivery.delivery_searches_by_ethnicity_from_tables,
+         delivery.DELIVERY_SEARCHES_BY_ETHNICITY_SQL),
+        (delivery.delivery_crime_documents_from_tables, delivery.DELIVERY_CRIME_DOCUMENTS_SQL),
+    ]
+    for job, sql in cases:
+        assert_same(job(spark, tables_dir), con, sql)
