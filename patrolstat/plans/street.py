@@ -11,6 +11,7 @@ otherwise splits the skewed partitions of the sort-merge join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,10 +75,11 @@ def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
     area text rather than one per crime.
     """
     per_area = count_by(crimes, ["lsoa_code", "lsoa_name"], "crimes")
-    pairs = (profile.select("lsoa_code", "lsoa_name").distinct()
-                    .withColumn("_matched", F.lit(True)))
-    codes = (profile.select("lsoa_code").distinct()
-                    .withColumn("_known", F.lit(True)))
+    # The profile is computed once: codes are taken from the cached pairs.
+    area_pairs = profile.select("lsoa_code", "lsoa_name").distinct().persist(
+        StorageLevel.MEMORY_AND_DISK)
+    pairs = area_pairs.withColumn("_matched", F.lit(True))
+    codes = area_pairs.select("lsoa_code").distinct().withColumn("_known", F.lit(True))
     flagged = join_small_side(join_small_side(per_area, pairs, ["lsoa_code", "lsoa_name"], "left"),
                               codes, ["lsoa_code"], "left")
     reason = (F.when((F.col("lsoa_code") == "") | (F.col("lsoa_name") == ""), "blank_area")
