@@ -86,6 +86,21 @@ def search_date_audit(searches: DataFrame) -> DataFrame:
     return count_by(forms, ["form"], "searches")
 
 
+NOTHING_FOUND = "Nothing found - no further action"
+
+
+def search_find_rate_by_ethnicity(searches: DataFrame) -> DataFrame:
+    """Per self-defined ethnicity (blank as ''): searches, those with a
+    recorded outcome other than nothing found, and their share. The same
+    counts as the ethnicity report summed over age ranges and objects."""
+    rows = clean_text(searches.select("self_ethnicity", "outcome"))
+    found = F.when((F.col("outcome") != "") & (F.col("outcome") != NOTHING_FOUND), 1).otherwise(0)
+    return (rows.groupBy("self_ethnicity")
+                .agg(F.count(F.lit(1)).alias("searches"),
+                     F.sum(found).cast("bigint").alias("found"))
+                .withColumn("find_rate", F.col("found") / F.col("searches")))
+
+
 def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_searches")
 
@@ -114,6 +129,10 @@ def search_date_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return search_date_audit(_searches(spark, tables_dir))
 
 
+def search_find_rate_by_ethnicity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_find_rate_by_ethnicity(_searches(spark, tables_dir))
+
+
 # Reference SQL.
 STOP_SEARCH_EXTRACT_SQL = "SELECT " + ", ".join(
     f"{blank(c)} AS {c}" for c in STOP_SEARCH_EXTRACT_COLUMNS) + " FROM stop_searches"
@@ -147,3 +166,11 @@ SELECT CASE
   ELSE 'other' END AS form, count(*) AS searches
 FROM stop_searches GROUP BY ALL
 """
+
+SEARCH_FIND_RATE_BY_ETHNICITY_SQL = f"""
+SELECT {blank('self_ethnicity')} AS self_ethnicity, count(*) AS searches,
+       count(*) FILTER (WHERE {blank('outcome')} NOT IN ('', '{NOTHING_FOUND}')) AS found,
+       count(*) FILTER (WHERE {blank('outcome')} NOT IN ('', '{NOTHING_FOUND}')) / count(*)
+         AS find_rate
+FROM stop_searches GROUP BY ALL
+"""
