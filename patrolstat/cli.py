@@ -30,6 +30,7 @@ Jobs:
   merge-latest-crimes    current crimes table + new street files -> new current table
   crime-outcome-merge    street files + outcome files -> latest outcome per crime
   stream-report          landing folder of Parquet rows -> running report change log
+  stream-enrich          landing street crimes + profile -> enriched sink, exactly once
   current-report         change log (+ snapshot) -> current report (Parquet)
   compact-report         change log (+ earlier snapshot) -> new snapshot folder
   stream-load-delivery   landing folder of delivered lines -> loaded table, exactly once
@@ -48,7 +49,7 @@ from patrolstat.plans import classifier, crimes, documents, incremental, searche
 from patrolstat.plans.delivery import delivery_crime_documents, delivery_searches_by_ethnicity
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
 from patrolstat.sources.feed import FILE_KINDS
-from patrolstat.streaming import feed_stream, running
+from patrolstat.streaming import enrichment, feed_stream, running
 from patrolstat.plans.areas import area_profile
 from patrolstat.plans.delivery import (
     feed_line_quarantine, postcode_lookup_load, stop_search_files_load, street_files_load,
@@ -239,21 +240,48 @@ REPORTS = {
 }
 
 
+def _landing_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet rows landing in ``path``, with the schema of those present."""
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+
 def run_stream_report(spark, args):
     """Keep a report current from Parquet rows landing in a folder."""
-    keys, details, prepare = REPORTS[args.report]
-    sample = spark.read.parquet(args.input)
-    rows = spark.readStream.schema(sample.schema).parquet(args.input)
-    if prepare:
-        rows = prepare(rows)
+    if args.report == "crime-by-area":
+        if not args.profile:
+            raise SystemExit("--profile is required for the crime-by-area report")
+        keys, details = street.AREA_KEYS, street.CRIME_DETAILS
+        rows = enrichment.enrich_stream(_landing_stream(spark, args.input),
+                                        _profile(spark, args.profile))
+    else:
+        keys, details, prepare = REPORTS[args.report]
+        rows = _landing_stream(spark, args.input)
+        if prepare:
+            rows = prepare(rows)
     query = running.start_running_counts(
         rows, [*keys, *details], args.changes, args.checkpoint,
         available_now=not args.continuous, processing_time=args.interval)
     query.awaitTermination()
 
 
+def _report_columns(name: str) -> tuple[list[str], list[str]]:
+    if name == "crime-by-area":
+        return street.AREA_KEYS, street.CRIME_DETAILS
+    keys, details, _ = REPORTS[name]
+    return keys, details
+
+
+def run_stream_enrich(spark, args):
+    """Enrich street crimes landing as Parquet rows; the sink holds each
+    input row's pairs exactly once."""
+    query = enrichment.start_enrichment(_landing_stream(spark, args.input),
+                                        _profile(spark, args.profile), args.output,
+                                        args.checkpoint, available_now=not args.continuous)
+    query.awaitTermination()
+
+
 def run_current_report(spark, args):
-    keys, details, _ = REPORTS[args.report]
+    keys, details = _report_columns(args.report)
     if details:
         report = running.current_report(spark, args.changes, keys, details,
                                         snapshot_dir=args.snapshot)
@@ -263,7 +291,7 @@ def run_current_report(spark, args):
 
 
 def run_compact_report(spark, args):
-    keys, details, _ = REPORTS[args.report]
+    keys, details = _report_columns(args.report)
     running.compact_changes(spark, args.changes, args.output, [*keys, *details],
                             previous_snapshot=args.snapshot)
 
@@ -335,15 +363,19 @@ def _parser() -> argparse.ArgumentParser:
     p = job("merge-latest-crimes", run_merge_latest_crimes, "input")
     p.add_argument("--current", default=None, help="current crimes table (Parquet)")
     job("crime-outcome-merge", run_crime_outcome_merge, "input", "outcomes")
+    report_names = sorted([*REPORTS, "crime-by-area"])
     p = job("stream-report", run_stream_report, "input", "checkpoint", output="changes")
-    p.add_argument("--report", choices=sorted(REPORTS), required=True)
+    p.add_argument("--report", choices=report_names, required=True)
+    p.add_argument("--profile", default=None, help="area profile CSV (crime-by-area)")
     p.add_argument("--continuous", action="store_true", help="keep running")
     p.add_argument("--interval", default="1 minute", help="trigger interval when continuous")
     for name, run in [("current-report", run_current_report),
                       ("compact-report", run_compact_report)]:
         p = job(name, run, "changes")
-        p.add_argument("--report", choices=sorted(REPORTS), required=True)
+        p.add_argument("--report", choices=report_names, required=True)
         p.add_argument("--snapshot", default=None, help="earlier compacted snapshot")
+    p = job("stream-enrich", run_stream_enrich, "input", "profile", "checkpoint")
+    p.add_argument("--continuous", action="store_true", help="keep running")
     p = job("stream-load-delivery", run_stream_load_delivery, "input", "quarantine",
             "checkpoint")
     p.add_argument("--kind", choices=[k.name for k in FILE_KINDS], required=True)

@@ -166,3 +166,31 @@ def test_stream_report_jobs(spark, tmp_path, search_tree):
     report = spark.read.parquet(out).collect()
     assert [(r.legislation, [e.freq for e in r.reports]) for r in report] == [
         ("Misuse of Drugs Act 1971 (section 23)", [12])]
+
+
+def test_stream_enrich_and_crime_report(spark, tmp_path):
+    profile = str(tmp_path / "profile")
+    spark.createDataFrame([("L1", "Town 1", "R", "Region", "A", "a", "a1")],
+                          "a string, b string, c string, d string, e string, f string, g string") \
+        .write.csv(profile)
+    crimes = spark.createDataFrame(
+        [("x", "2016-01", "L1", "Town 1", "Burglary", "Under investigation"),
+         ("y", "2016-01", "L1", "TOWN 1", "Burglary", "")],
+        "crime_id string, month string, lsoa_code string, lsoa_name string, "
+        "crime_type string, outcome string")
+    landing = str(tmp_path / "landing")
+    crimes.write.parquet(landing)
+    sink = str(tmp_path / "sink")
+    for _ in range(2):
+        main(["stream-enrich", "--input", landing, "--profile", profile, "--output", sink,
+              "--checkpoint", str(tmp_path / "ckpt")])
+    assert [(r.lsoa_name, r.crime_type) for r in spark.read.parquet(sink).collect()] == [
+        ("Town 1", "Burglary")]
+    changes = str(tmp_path / "changes")
+    main(["stream-report", "--input", landing, "--profile", profile, "--checkpoint",
+          str(tmp_path / "ckpt2"), "--changes", changes, "--report", "crime-by-area"])
+    out = str(tmp_path / "report")
+    main(["current-report", "--changes", changes, "--output", out, "--report", "crime-by-area"])
+    row = spark.read.parquet(out).first()
+    assert [(e.crime_type, e.outcome, e.freq) for e in row.reports] == [
+        ("Burglary", "Under investigation", 1)]
