@@ -44,15 +44,21 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total)
 
 
+def prepare_small_side(small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``small`` once and return it ready to join: cached and
+    marked for broadcast when within ``max_bytes`` (the broadcast then
+    reads the measured rows instead of recomputing them), else unchanged
+    and uncached so the join shuffles both sides. Reuse the result for
+    repeated joins against the same side."""
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if measured_bytes(cached) <= max_bytes:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return small
+
+
 def join_small_side(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` only when its
     measured size is within ``max_bytes``."""
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if measured_bytes(cached) <= max_bytes:
-        # Kept cached (at most max_bytes) so the broadcast reads the
-        # measured rows instead of recomputing them.
-        return large.join(F.broadcast(cached), list(on), how)
-    # Too large to broadcast: release the cache and shuffle both sides.
-    cached.unpersist()
-    return large.join(small, list(on), how)
+    return large.join(prepare_small_side(small, max_bytes), list(on), how)

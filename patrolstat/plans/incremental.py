@@ -13,13 +13,14 @@ crimes: it sums them and sorts each area's list.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from patrolstat.functions.text import file_month
 from patrolstat.operators.frequency import count_by, nest_counts
-from patrolstat.plans.street import CRIME_DETAILS, street_enriched
+from patrolstat.plans.street import CRIME_DETAILS, enrichment_areas, street_enriched
 from patrolstat.schemas import AREA_KEYS
 
 
@@ -39,16 +40,21 @@ def processed_months(spark: SparkSession, store: str) -> set[str]:
 
 
 def process_month(spark: SparkSession, crimes: DataFrame, profile: DataFrame,
-                  month: str, store: str) -> None:
-    """Enrich, store and count one file month; idempotent."""
-    rows = crimes.where(file_month("source_file") == month)
-    enriched = street_enriched(rows, profile).withColumn("file_month", F.lit(month))
+                  month: str, store: str, areas: DataFrame | None = None) -> None:
+    """Enrich, store and count one file month; idempotent. ``areas`` is
+    the profile prepared once for the run (``street.enrichment_areas``)."""
+    # startswith is pushed into the Parquet scan (row groups of other
+    # months are skipped by their statistics); the exact test follows.
+    rows = crimes.where(F.col("source_file").startswith(month)
+                        & (file_month("source_file") == month))
+    enriched = (street_enriched(rows, profile, areas).withColumn("file_month", F.lit(month))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_month").parquet(f"{store}/enriched"))
-    stored = spark.read.parquet(f"{store}/enriched").where(F.col("file_month") == month)
-    counts = count_by(stored, [*AREA_KEYS, *CRIME_DETAILS]).withColumn("file_month", F.lit(month))
+    counts = count_by(enriched, [*AREA_KEYS, *CRIME_DETAILS]).withColumn("file_month", F.lit(month))
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_month").parquet(f"{store}/counts"))
+    enriched.unpersist()
     (spark.createDataFrame([(month,)], "file_month string")
         .write.mode("append").parquet(f"{store}/months"))
 
@@ -76,8 +82,10 @@ def run_incremental(spark: SparkSession, crimes: DataFrame, profile: DataFrame,
     if max_months is not None:
         todo = todo[:max_months]
     todo += [m for m in (rerun or []) if m not in todo]
+    if todo:
+        areas = enrichment_areas(profile)
     for month in todo:
-        process_month(spark, crimes, profile, month, store)
+        process_month(spark, crimes, profile, month, store, areas)
         refresh_report(spark, store)
     return todo
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.text import clean_text, force_from_source_file, not_blank
 from patrolstat.operators.frequency import count_by, frequency_report
-from patrolstat.operators.joins import join_small_side
+from patrolstat.operators.joins import join_small_side, prepare_small_side
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile
 from patrolstat.plans.sqlparts import blank, report_sql
 from patrolstat.schemas import (
@@ -30,21 +30,30 @@ NO_SUSPECT = "Investigation complete; no suspect identified"
 CRIME_DETAILS = ["crime_type", "outcome"]
 
 
-def enrich_crimes(crimes: DataFrame, profile: DataFrame, columns: list[str]) -> DataFrame:
+def enrichment_areas(profile: DataFrame) -> DataFrame:
+    """The profile's join columns, measured and prepared for joining (see
+    ``operators.joins``); reuse it to enrich several batches of crimes."""
+    return prepare_small_side(profile.select(*AREA_KEYS))
+
+
+def enrich_crimes(crimes: DataFrame, profile: DataFrame, columns: list[str],
+                  areas: DataFrame | None = None) -> DataFrame:
     """Crimes paired with their area rows, projected to ``columns``.
 
     ``columns`` name area columns (lsoa_code, lsoa_name and the class
-    levels) and crime columns; blanks come out as ''.
+    levels) and crime columns; blanks come out as ''. ``areas`` is an
+    already prepared ``enrichment_areas(profile)``.
     """
     crime_cols = [c for c in columns if c not in AREA_KEYS]
     located = crimes.where(not_blank("lsoa_code") & not_blank("lsoa_name"))
     c = clean_text(located.select("lsoa_code", "lsoa_name", *crime_cols))
-    areas = profile.select(*AREA_KEYS)
-    return join_small_side(c, areas, ["lsoa_code", "lsoa_name"]).select(*columns)
+    prepared = areas if areas is not None else enrichment_areas(profile)
+    return c.join(prepared, ["lsoa_code", "lsoa_name"]).select(*columns)
 
 
-def street_enriched(crimes: DataFrame, profile: DataFrame) -> DataFrame:
-    return enrich_crimes(crimes, profile, STREET_ENRICHED_COLUMNS)
+def street_enriched(crimes: DataFrame, profile: DataFrame,
+                    areas: DataFrame | None = None) -> DataFrame:
+    return enrich_crimes(crimes, profile, STREET_ENRICHED_COLUMNS, areas)
 
 
 def street_enriched_geo(crimes: DataFrame, profile: DataFrame) -> DataFrame:
