@@ -21,7 +21,7 @@ def _feed_rows(path):
     return [(r["path"], r["line_no"], r["line"]) for r in t]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_loads_match_model(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     rows = _feed_rows(f"{tables_dir}/feed_lines.parquet")
