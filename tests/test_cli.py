@@ -194,3 +194,15 @@ def test_stream_enrich_and_crime_report(spark, tmp_path):
     row = spark.read.parquet(out).first()
     assert [(e.crime_type, e.outcome, e.freq) for e in row.reports] == [
         ("Burglary", "Under investigation", 1)]
+
+
+def test_street_lines_need_every_field(spark, tmp_path):
+    from patrolstat.schemas import STREET_COLUMNS
+    good = _crime("c1", "2016-01", "Local resolution")
+    fields = good.split(",")
+    lines = [STREET_HEADER, "", ",".join(fields[:9]), ",".join(fields[:10]),
+             ",".join(fields[:11]), good, good + ",EXTRA"]
+    path = tmp_path / "street" / "2016-01" / "2016-01-testshire-street.csv"
+    _write(str(path), lines)
+    rows = read_csv(spark, str(tmp_path / "street"), STREET_COLUMNS).collect()
+    assert [(r.crime_id, r.outcome, r.context) for r in rows] == [("c1", "Local resolution", "")]
