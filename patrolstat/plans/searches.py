@@ -101,6 +101,20 @@ def search_find_rate_by_ethnicity(searches: DataFrame) -> DataFrame:
                 .withColumn("find_rate", F.col("found") / F.col("searches")))
 
 
+def searches_by_force_month(searches: DataFrame) -> DataFrame:
+    """Searches per filing force and the search's own month (the first 7
+    characters of search_date, '' when blank), with how many of them were
+    filed in a later monthly file. Late rows count in their own month."""
+    month = F.substring(blank_to_empty("search_date"), 1, 7)
+    file_month = F.substring(blank_to_empty("source_file"), 1, 7)
+    rows = with_force(searches).select("force", month.alias("month"),
+                                       file_month.alias("_file_month"))
+    late = (F.length("month") == 7) & (F.col("month") < F.col("_file_month"))
+    return (rows.groupBy("force", "month")
+                .agg(F.count(F.lit(1)).alias("searches"),
+                     F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late")))
+
+
 def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_searches")
 
@@ -133,6 +147,10 @@ def search_find_rate_by_ethnicity_from_tables(spark: SparkSession, tables_dir: s
     return search_find_rate_by_ethnicity(_searches(spark, tables_dir))
 
 
+def searches_by_force_month_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return searches_by_force_month(_searches(spark, tables_dir))
+
+
 # Reference SQL.
 STOP_SEARCH_EXTRACT_SQL = "SELECT " + ", ".join(
     f"{blank(c)} AS {c}" for c in STOP_SEARCH_EXTRACT_COLUMNS) + " FROM stop_searches"
@@ -174,3 +192,13 @@ SELECT {blank('self_ethnicity')} AS self_ethnicity, count(*) AS searches,
          AS find_rate
 FROM stop_searches GROUP BY ALL
 """
+
+SEARCHES_BY_FORCE_MONTH_SQL = f"""
+SELECT force, month, count(*) AS searches,
+       count(*) FILTER (WHERE length(month) = 7 AND month < file_month) AS late
+FROM (SELECT {force_sql('source_file', SEARCH_SUFFIX)} AS force,
+             substr({blank('search_date')}, 1, 7) AS month,
+             substr({blank('source_file')}, 1, 7) AS file_month
+      FROM stop_searches) AS s
+GROUP BY ALL
+"""
