@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.llm.storage import stored
-from patrolstat.llm.tokens import END_ID, text_encoder, tokenizer_json
+from patrolstat.llm.tokens import END_ID, encoded_rows, tokenizer_json
 from patrolstat.sources.tables import read_table
 
 CAPACITY = 2048
@@ -39,11 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     themselves. A null text counts as empty and gives one piece.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
+        for batch, found in encoded_rows(batches, tokenizer):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), found):
                 ids += _END
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.llm.storage import shared_folder
-from patrolstat.llm.tokens import END_ID, text_encoder, tokenizer_json
+from patrolstat.llm.tokens import END_ID, encoded_rows, tokenizer_json
 from patrolstat.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,9 +44,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> None:
     ids in text order). A null text is an empty one. ``tokenizer`` is the
     tokenizer file's content."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file_no, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            found = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
+        file_no, start = TaskContext.get().partitionId(), 0
+        for batch, found in encoded_rows(batches, tokenizer):
             sizes = np.array([len(ids) // 4 + 1 for ids in found], np.int64)
             ends = np.cumsum(sizes)
             ids = np.frombuffer(_END.join([*found, b""]), "<i4")

@@ -12,14 +12,17 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 0
 # Words kept per worker before the cache starts afresh.
-CACHED_WORDS = 500_000
-# Words that any of the supported tokenizers takes as two units: letters that
-# have one lower-case form and no accent of their own, then punctuation.
+CACHED_WORDS = 400_000
+_ROWS_PER_CALL = 1_000
+# Letters with one lower-case form and no combining accents, then punctuation:
+# byte-level tokenizers encode the two apart.
 _PLAIN_WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-į]+)([.,;:!?]*)")
 
 
@@ -105,6 +108,17 @@ class TextEncoder:
         return [self._joined(text, words) for text, words in zip(texts, split)]
 
 
+def encoded_rows(batches: Iterator[pa.RecordBatch], definition: str,
+                 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches of (key, text), in parts that take little memory, with the
+    ids of their texts; null texts are empty."""
+    encoder = text_encoder(definition)
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS_PER_CALL):
+            part = batch.slice(at, _ROWS_PER_CALL)
+            yield part, encoder.encode([text or "" for text in part.column(1).to_pylist()])
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
     """One encoder per worker process and tokenizer, so that later tasks
