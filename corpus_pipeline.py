@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patrolstat.llm import classifier, line_chunks, mixing, near_copies, packing
+from patrolstat.llm import line_chunks, mixing, near_copies, packing, text_quality
 from patrolstat.llm.storage import stored
 from patrolstat.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    return classifier.accepted_documents(docs, read_table(spark, sf_dir, "labels"))
+    return text_quality.accepted_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
