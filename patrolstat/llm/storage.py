@@ -6,27 +6,16 @@ when an executor is lost, write it once as Parquet and read it back.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patrolstat.session import checkpoint_root
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name below the session's ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder of its
-    own; on a cluster the setting is required, since executors and the
-    driver share no local folder.
-    """
-    context = spark.sparkContext
-    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="patrolstat-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    """A new folder name below the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def _sampled_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                   .select("doc_id", features("text").alias("features")))
     found = rows.orderBy(F.xxhash64("doc_id"), "features").limit(TRAINING_ROWS).collect()
-    return np.array([r["features"] for r in found]).reshape(len(found), -1)
+    return np.array([r["features"] for r in found])
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> Network | None:
