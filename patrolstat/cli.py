@@ -19,6 +19,7 @@ Jobs:
   outcomes-by-force-legislation  -> one report text folder per force
   street-outcome-counts  street files -> CSV of outcome counts
   street-outcomes-by-force  street files -> one CSV folder per force
+  department-outcomes    stop-and-search files + street files -> CSV of how both end
   outcome-classifier     ML dataset CSV -> summary CSV, model, rules text
   score-crimes           ML dataset CSV + saved model -> rows with predictions
   area-documents         enriched CSV -> area collection (JSON lines)
@@ -48,7 +49,10 @@ from pyspark.sql import functions as F
 from patrolstat.plans import classifier, crimes, documents, incremental, searches, street
 from patrolstat.plans.delivery import delivery_crime_documents, delivery_searches_by_ethnicity
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
-from patrolstat.sources.feed import FILE_KINDS
+from patrolstat.plans.outcomes import department_outcome_comparison
+from patrolstat.sources.feed import (
+    FILE_KINDS, STOP_SEARCH_FILES, STREET_FILES, FileKind, quarantined,
+)
 from patrolstat.streaming import enrichment, feed_stream, running
 from patrolstat.plans.areas import area_profile
 from patrolstat.plans.delivery import (
@@ -153,6 +157,12 @@ def run_street_outcomes_by_force(spark, args):
         .option("emptyValue", "").option("nullValue", "").csv(args.output))
 
 
+def run_department_outcomes(spark, args):
+    """How each force's searches and crimes end, as CSV."""
+    write_csv(department_outcome_comparison(_with_input_file(_searches(spark, args)),
+                                            _street(spark, args.crimes)), args.output, mode=args.mode)
+
+
 def run_outcome_classifier(spark, args):
     ml = read_csv(spark, args.input, ML_DATASET_COLUMNS, header=False)
     trained = classifier.train_classifier(ml, seed=args.seed)
@@ -201,15 +211,25 @@ def _feed(spark: SparkSession, args) -> DataFrame:
     return feed_from_text_files(spark, args.input)
 
 
+def _write_quarantine(feed: DataFrame, kind: FileKind, args) -> None:
+    """Malformed lines go to ``--quarantine``, with the reason."""
+    if args.quarantine:
+        quarantined(feed, kind).write.mode(args.mode).parquet(args.quarantine)
+
+
 def run_delivery_crime_documents(spark, args):
+    feed = _feed(spark, args)
+    _write_quarantine(feed, STREET_FILES, args)
     classes = read_csv(spark, args.classes, AREA_CLASS_COLUMNS)
     lookup = read_csv(spark, args.lookup, POSTCODE_COLUMNS)
-    docs = delivery_crime_documents(_feed(spark, args), classes, lookup)
+    docs = delivery_crime_documents(feed, classes, lookup)
     write_documents(docs, args.collection, mode=args.mode)
 
 
 def run_delivery_searches_by_ethnicity(spark, args):
-    write_report_text(delivery_searches_by_ethnicity(_feed(spark, args)), args.output,
+    feed = _feed(spark, args)
+    _write_quarantine(feed, STOP_SEARCH_FILES, args)
+    write_report_text(delivery_searches_by_ethnicity(feed), args.output,
                       searches.ETHNICITY_KEYS, searches.ETHNICITY_DETAILS, mode=args.mode)
 
 
@@ -360,8 +380,11 @@ def _parser() -> argparse.ArgumentParser:
                 mode="append" if output == "collection" else "error")
         p.add_argument("--feed-table", action="store_true",
                        help="input is a Parquet table of (path, line_no, line)")
+        p.add_argument("--quarantine", default=None,
+                       help="folder for malformed lines, with the reason (Parquet)")
     p = job("merge-latest-crimes", run_merge_latest_crimes, "input")
     p.add_argument("--current", default=None, help="current crimes table (Parquet)")
+    job("department-outcomes", run_department_outcomes, "input", "crimes")
     job("crime-outcome-merge", run_crime_outcome_merge, "input", "outcomes")
     report_names = sorted([*REPORTS, "crime-by-area"])
     p = job("stream-report", run_stream_report, "input", "checkpoint", output="changes")

@@ -1,8 +1,9 @@
 """Equi-joins of a large table with a side that is usually small.
 
 ``join_small_side`` measures the small side before choosing a strategy:
-it is persisted once, its total text size is computed exactly, and it is
-broadcast only when that size is within ``max_bytes``. Beyond the bound
+its total text size is computed exactly, and it is broadcast only when that
+size is within ``max_bytes``. Nothing stays cached, so that a later call
+sees rows that have been added since. Beyond the bound
 the join stays a shuffle join, where AQE splits skewed partitions of the
 large side (one area or file may hold a large share of all rows). Size
 estimates from file statistics are not used to broadcast (the session
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -45,16 +45,10 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def prepare_small_side(small: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Measure ``small`` once and return it ready to join: cached and
-    marked for broadcast when within ``max_bytes`` (the broadcast then
-    reads the measured rows instead of recomputing them), else unchanged
-    and uncached so the join shuffles both sides. Reuse the result for
-    repeated joins against the same side."""
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if measured_bytes(cached) <= max_bytes:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return small
+    """Measure ``small`` and return it ready to join: marked for broadcast
+    when within ``max_bytes``, else unchanged so the join shuffles both
+    sides. Reuse the result for repeated joins against the same side."""
+    return F.broadcast(small) if measured_bytes(small) <= max_bytes else small
 
 
 def join_small_side(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",

@@ -3,17 +3,17 @@
 Each file month (the folder a file was delivered in) is processed on its
 own: its crimes are enriched, stored in ``enriched/file_month=M`` and
 counted per (area, crime_type, outcome) into ``counts/file_month=M``.
-Writes replace only that month's partition (dynamic partition overwrite),
-so rerunning a month replaces it rather than adding to it. A month is
-recorded in ``months/`` after both writes, so a run stopped part way
-resumes with the first unrecorded month. The report is refreshed after
-each month from the per-month counts, which are far smaller than the
-crimes: it sums them and sorts each area's list.
+Both folders are replaced as a whole, so rerunning a month replaces it,
+also when nothing is left of it. The month's files are recorded in
+``files/`` after both writes: a run stopped part way resumes with the first
+month that is not complete, and a month to which a file has been added
+since is processed again. The report is refreshed after each month from
+the per-month counts, which are far smaller than the crimes: it sums them
+and sorts each area's list.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,18 +21,24 @@ from pyspark.sql.utils import AnalysisException
 from patrolstat.functions.text import file_month
 from patrolstat.operators.frequency import count_by, nest_counts
 from patrolstat.plans.street import CRIME_DETAILS, enrichment_areas, street_enriched
-from patrolstat.schemas import AREA_KEYS
+from patrolstat.schemas import AREA_KEYS, STREET_ENRICHED_COLUMNS
 
+_COUNT_SCHEMA = ", ".join(f"{c} string" for c in [*AREA_KEYS, *CRIME_DETAILS]) + ", freq bigint"
+_ENRICHED_SCHEMA = ", ".join(f"{c} string" for c in STREET_ENRICHED_COLUMNS)
 
-def file_months(crimes: DataFrame) -> list[str]:
-    """Distinct file months present, ascending (a short list of labels)."""
-    months = crimes.select(file_month("source_file").alias("m")).distinct()
-    return sorted(r.m for r in months.collect())
 
+def delivered_files(crimes: DataFrame) -> dict[str, set[str]]:
+    """The files present, by file month (a list of names, not of rows)."""
+    months: dict[str, set[str]] = {}
+    for r in crimes.select(file_month("source_file").alias("m"), "source_file").distinct().collect():
+        months.setdefault(r.m, set()).add(r.source_file or "")
+    return dict(sorted(months.items()))
 
-def processed_months(spark: SparkSession, store: str) -> set[str]:
+
+def processed_files(spark: SparkSession, store: str) -> set[str]:
     try:
-        return {r.file_month for r in spark.read.parquet(f"{store}/months").collect()}
+        return {r.source_file for r in spark.read.schema("source_file string")
+                .parquet(f"{store}/files").collect()}
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             return set()
@@ -40,28 +46,25 @@ def processed_months(spark: SparkSession, store: str) -> set[str]:
 
 
 def process_month(spark: SparkSession, crimes: DataFrame, profile: DataFrame,
-                  month: str, store: str, areas: DataFrame | None = None) -> None:
+                  month: str, files: set[str], store: str, areas: DataFrame | None = None) -> None:
     """Enrich, store and count one file month; idempotent. ``areas`` is
     the profile prepared once for the run (``street.enrichment_areas``)."""
     # startswith is pushed into the Parquet scan (row groups of other
     # months are skipped by their statistics); the exact test follows.
     rows = crimes.where(F.col("source_file").startswith(month)
                         & (file_month("source_file") == month))
-    enriched = (street_enriched(rows, profile, areas).withColumn("file_month", F.lit(month))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month").parquet(f"{store}/enriched"))
-    counts = count_by(enriched, [*AREA_KEYS, *CRIME_DETAILS]).withColumn("file_month", F.lit(month))
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month").parquet(f"{store}/counts"))
-    enriched.unpersist()
-    (spark.createDataFrame([(month,)], "file_month string")
-        .write.mode("append").parquet(f"{store}/months"))
+    folder = f"{store}/enriched/file_month={month}"
+    street_enriched(rows, profile, areas).write.mode("overwrite").parquet(folder)
+    enriched = spark.read.schema(_ENRICHED_SCHEMA).parquet(folder)
+    (count_by(enriched, [*AREA_KEYS, *CRIME_DETAILS])
+        .write.mode("overwrite").parquet(f"{store}/counts/file_month={month}"))
+    (spark.createDataFrame([(name,) for name in sorted(files)], "source_file string")
+        .write.mode("append").parquet(f"{store}/files"))
 
 
 def report_from_store(spark: SparkSession, store: str) -> DataFrame:
     """The crime-by-area report from the stored per-month counts."""
-    counts = spark.read.parquet(f"{store}/counts")
+    counts = spark.read.schema(_COUNT_SCHEMA).parquet(f"{store}/counts")
     totals = (counts.groupBy(*AREA_KEYS, *CRIME_DETAILS)
                     .agg(F.sum("freq").cast("bigint").alias("freq")))
     return nest_counts(totals, AREA_KEYS, CRIME_DETAILS)
@@ -73,19 +76,19 @@ def refresh_report(spark: SparkSession, store: str) -> None:
 
 def run_incremental(spark: SparkSession, crimes: DataFrame, profile: DataFrame, store: str,
                     max_months: int | None = None, rerun: list[str] | None = None) -> list[str]:
-    """Process the months not yet recorded, oldest first, refreshing the
-    report after each; ``rerun`` months are processed again. At most
+    """Process the months with files not yet recorded, oldest first,
+    refreshing the report after each; ``rerun`` months are processed again. At most
     ``max_months`` months are processed in this run. Returns the months
     processed."""
-    done = processed_months(spark, store)
-    todo = [m for m in file_months(crimes) if m not in done]
+    done, present = processed_files(spark, store), delivered_files(crimes)
+    todo = [m for m, files in present.items() if not files <= done]
     if max_months is not None:
         todo = todo[:max_months]
     todo += [m for m in (rerun or []) if m not in todo]
     if todo:
         areas = enrichment_areas(profile)
     for month in todo:
-        process_month(spark, crimes, profile, month, store, areas)
+        process_month(spark, crimes, profile, month, present.get(month, set()), store, areas)
         refresh_report(spark, store)
     return todo
 

@@ -67,8 +67,8 @@ def outcomes_by_force_legislation(searches: DataFrame) -> DataFrame:
                             LEGISLATION_DETAILS)
 
 
-OFFSET_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
-UTC_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+OFFSET_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+UTC_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def search_date_form(c: str) -> F.Column:
@@ -178,8 +178,8 @@ OUTCOMES_BY_FORCE_LEGISLATION_SQL = report_sql(
 SEARCH_DATE_AUDIT_SQL = f"""
 SELECT CASE
   WHEN {blank('search_date')} = '' THEN 'blank'
-  WHEN regexp_full_match(search_date, '{OFFSET_FORM[1:-1]}') THEN 'offset'
-  WHEN regexp_full_match(search_date, '{UTC_FORM[1:-1]}') THEN 'utc'
+  WHEN regexp_full_match(search_date, '{OFFSET_FORM[1:-2]}') THEN 'offset'
+  WHEN regexp_full_match(search_date, '{UTC_FORM[1:-2]}') THEN 'utc'
   WHEN strpos(search_date, 'T') = 0 THEN 'no_t'
   ELSE 'other' END AS form, count(*) AS searches
 FROM stop_searches GROUP BY ALL

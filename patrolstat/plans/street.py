@@ -11,13 +11,12 @@ otherwise splits the skewed partitions of the sort-merge join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.text import clean_text, force_from_source_file, not_blank
 from patrolstat.operators.frequency import count_by, frequency_report
-from patrolstat.operators.joins import join_small_side, prepare_small_side
+from patrolstat.operators.joins import prepare_small_side
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile
 from patrolstat.plans.sqlparts import blank, report_sql
 from patrolstat.schemas import (
@@ -81,16 +80,14 @@ def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
 
     Crimes are first counted per (lsoa_code, lsoa_name) with a partial
     aggregate, so the joins against the profile see one row per distinct
-    area text rather than one per crime.
+    area text rather than one per crime; AQE picks their strategy.
     """
     per_area = count_by(crimes, ["lsoa_code", "lsoa_name"], "crimes")
-    # The profile is computed once: codes are taken from the cached pairs.
-    area_pairs = profile.select("lsoa_code", "lsoa_name").distinct().persist(
-        StorageLevel.MEMORY_AND_DISK)
+    area_pairs = profile.select("lsoa_code", "lsoa_name").distinct()
     pairs = area_pairs.withColumn("_matched", F.lit(True))
     codes = area_pairs.select("lsoa_code").distinct().withColumn("_known", F.lit(True))
-    flagged = join_small_side(join_small_side(per_area, pairs, ["lsoa_code", "lsoa_name"], "left"),
-                              codes, ["lsoa_code"], "left")
+    flagged = (per_area.join(pairs, ["lsoa_code", "lsoa_name"], "left")
+                       .join(codes, ["lsoa_code"], "left"))
     reason = (F.when((F.col("lsoa_code") == "") | (F.col("lsoa_name") == ""), "blank_area")
                .when(F.col("_matched").isNotNull(), F.lit(None))
                .when(F.col("_known").isNotNull(), "name_mismatch")

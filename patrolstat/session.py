@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins at run time: it turns a
@@ -18,7 +20,6 @@ JOB_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A short or long CSV line must be flagged whatever columns a job reads.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
 }
@@ -54,15 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that store intermediate tables, state or collections without an
     explicit path put them below this folder, which on a cluster is shared
-    storage that survives the loss of an executor.
+    storage that survives the loss of an executor. A local session without
+    the setting gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and (sc.master == "local" or sc.master.startswith("local[")):
+        configured = tempfile.mkdtemp(prefix="patrolstat-")
     if configured:
-        return configured
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a shared folder "
         "(or call SparkContext.setCheckpointDir) before running this job")

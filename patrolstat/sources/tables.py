@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "area_classes", "postcode_areas", "street_crimes", "crime_outcomes",
-    "stop_searches", "feed_lines",
+    "stop_searches", "feed_lines", "outcome_deliveries",
 )
 
 

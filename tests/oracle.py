@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("area_classes", "postcode_areas", "street_crimes", "crime_outcomes",
-          "stop_searches", "feed_lines")
+          "stop_searches", "feed_lines", "outcome_deliveries")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -164,3 +164,40 @@ def test_category_codes_alphabetical(spark):
                                "sub_group string, super_group string")
     codes = {r.value: r.code for r in category_dictionary(ml).where("feature = 'crime_type'").collect()}
     assert codes == {"a": 0, "b": 1, "c": 2}
+
+
+def test_files_added_to_a_folder_are_seen_by_the_next_call(spark, tmp_path):
+    from patrolstat.operators.joins import join_small_side
+    folder = str(tmp_path / "areas")
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    spark.range(2).withColumnRenamed("id", "k").write.parquet(folder)
+    assert join_small_side(rows, spark.read.parquet(folder), ["k"]).count() == 2
+    spark.range(2, 5).withColumnRenamed("id", "k").write.mode("append").parquet(folder)
+    assert join_small_side(rows, spark.read.parquet(folder), ["k"]).count() == 5
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_incremental_report_takes_late_files_and_emptied_months(spark, tmp_path):
+    from patrolstat.plans import incremental
+    from patrolstat.schemas import AREA_KEYS
+    store = str(tmp_path / "store")
+    profile = spark.createDataFrame([("E1", "Area 1", "s", "g", "u")], ", ".join(f"{c} string" for c in AREA_KEYS))
+    crimes = lambda *rows: spark.createDataFrame(
+        [(code, "Area 1", "Theft", "None", f"{month}/{month}-{force}-street.csv") for code, month, force in rows],
+        "lsoa_code string, lsoa_name string, crime_type string, outcome string, source_file string")
+    total = lambda: sum(e.freq for r in incremental.read_report(spark, store).collect() for e in r.reports)
+    incremental.run_incremental(spark, crimes(("E9", "2016-01", "a")), profile, store)
+    assert total() == 0
+    both = [("E1", "2016-01", "b"), ("E9", "2016-01", "a")]
+    assert incremental.run_incremental(spark, crimes(*both), profile, store) == ["2016-01"]
+    assert total() == 1
+    incremental.run_incremental(spark, crimes(("E9", "2016-01", "b")), profile, store, rerun=["2016-01"])
+    assert total() == 0
+
+
+def test_classifier_without_rows(spark):
+    from patrolstat.plans import classifier
+    from patrolstat.schemas import ML_DATASET_COLUMNS, text_schema
+    trained = classifier.train_classifier(spark.createDataFrame([], text_schema(ML_DATASET_COLUMNS)))
+    assert [tuple(r) for r in classifier.classifier_summary(trained).collect()] == [(0, 0, None)]
+    assert trained.predictions().count() == 0
