@@ -2,7 +2,9 @@
 
 Rules: fields are separated by commas; a field that starts with a double
 quote runs to the matching closing quote, commas included, and '""' inside
-it stands for one quote. The expression works on whole columns with
+it stands for one quote. A quote that is never closed takes in the rest of
+the line, so that a line cut off inside a quoted field keeps its true number
+of fields; a field with text after its closing quote is kept as it stands. The expression works on whole columns with
 ``regexp_extract_all``, so splitting stays in whole-stage generated code
 instead of a Python UDF.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 # run is written unrolled with possessive quantifiers ("[^"]*+ then
 # (""[^"]*+)*+) so that matching a long field neither backtracks nor
 # recurses once per character.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+(?:"(?=,|\z)|\z)|[^,]*+)'
 
 
 def raw_csv_fields(line: str | Column) -> Column:

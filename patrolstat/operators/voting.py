@@ -2,7 +2,7 @@
 
 A vote is one row carrying a key and a candidate tuple. The winner per key
 is the tuple with most votes; ties go to the smallest tuple in code-point
-order. The winner comes from a hash aggregate of ``min(struct(-votes,
+order. The winner comes from an aggregate of ``min(struct(-votes,
 tuple))``, which is partial on the map side and needs no sort or window.
 """
 

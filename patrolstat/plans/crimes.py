@@ -2,7 +2,7 @@
 
 Crimes are re-published in later monthly files with newer outcomes, and
 outcome events are published separately. These jobs keep one row per
-crime_id. Each is a hash aggregate of ``max(struct(order, row))``: partial
+crime_id. Each is an aggregate of ``max(struct(order, row))``: partial
 on the map side, so a crime id with many copies costs one candidate per
 task, and idempotent, so merging the same rows again changes nothing (the
 property an upsert target needs).
@@ -31,8 +31,7 @@ def latest_crimes(crimes: DataFrame) -> DataFrame:
     greatest outcome, then source_file, then the other columns in order."""
     rows = _identified(crimes)
     others = [c for c in STREET_TABLE_COLUMNS if c not in ("crime_id", "outcome", "source_file")]
-    order = [file_month("source_file"), F.col("outcome"), F.col("source_file"),
-             *[F.col(c) for c in others]]
+    order = [file_month("source_file"), "outcome", "source_file", *others]
     return latest_by_key(rows, "crime_id", order, STREET_TABLE_COLUMNS)
 
 

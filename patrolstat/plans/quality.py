@@ -19,20 +19,23 @@ STREET_TABLE_COLUMNS = [
     "source_file",
 ]
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: 1%
-# keeps every estimate well inside a 5% relative error.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches, as a power of two: a standard error below
+# 1% keeps every estimate well inside a 5% relative error. Sketches of groups
+# with few values stay small.
+SKETCH_LOG_SIZE = 14
 
 
 def duplicate_crime_ids(crimes: DataFrame) -> DataFrame:
     """Crime ids on two or more rows: copies, and distinct row versions.
 
-    Rows are first counted per distinct full row (blanks as ''), a partial
+    Rows are first counted per id and version (blanks as ''), a partial
     aggregate that collapses exact repeats before any shuffle; the second
-    aggregate sums copies and counts versions per id.
+    aggregate sums copies and counts versions per id. The digest of its
+    fields stands for a version, so that the text columns are not shuffled.
     """
     rows = clean_text(crimes.where(not_blank("crime_id")).select(*STREET_TABLE_COLUMNS))
-    versions = rows.groupBy(*STREET_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    version = F.unhex(F.md5(F.to_json(F.array(*STREET_TABLE_COLUMNS))))
+    versions = rows.groupBy("crime_id", version.alias("_version")).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("crime_id")
                     .agg(F.sum("_n").cast("bigint").alias("copies"),
                          F.count(F.lit(1)).alias("versions"))
@@ -62,7 +65,7 @@ def approx_distinct_crimes_by_force_month(crimes: DataFrame) -> DataFrame:
     return (crimes.where(not_blank("crime_id"))
                   .groupBy(blank_to_empty("falls_within").alias("falls_within"),
                            blank_to_empty("month").alias("month"))
-                  .agg(F.approx_count_distinct("crime_id", APPROX_RSD)
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("crime_id", SKETCH_LOG_SIZE))
                         .cast("double").alias("distinct_crimes")))
 
 
@@ -70,7 +73,7 @@ def approx_distinct_locations_by_area(crimes: DataFrame) -> DataFrame:
     """Estimated distinct location texts per lsoa_code."""
     return (crimes.where(not_blank("lsoa_code"))
                   .groupBy("lsoa_code")
-                  .agg(F.approx_count_distinct(blank_to_empty("location"), APPROX_RSD)
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(blank_to_empty("location"), SKETCH_LOG_SIZE))
                         .cast("double").alias("locations")))
 
 

@@ -54,3 +54,9 @@ def test_round_trip_of_encoded_fields(spark, rows):
 def test_field_count_column(spark):
     df = spark.createDataFrame([("a,b,c",)], "line string")
     assert df.select(F.size(split_csv_line("line"))).first()[0] == 3
+
+
+def test_broken_quotes_lose_no_text(spark):
+    # Lines damaged on purpose for this test.
+    assert _split(spark, ['a,"b"c,d', 'a,"b,c', '"', 'a,""']) == [
+        ["a", '"b"c', "d"], ["a", '"b,c'], ['"'], ["a", ""]]
