@@ -1,10 +1,11 @@
-"""Removal of multi-line passages that repeat across documents.
-
-A document's lines are cut into chunks where the hash of the last two line
-hashes says so. Such cuts depend on nothing but nearby lines, so a passage
-is cut alike wherever it stands and lines added before it shift nothing.
-Of each chunk of several lines that occurs more than once, the first
-occurrence stays and the others, once compared byte for byte, are removed.
+"""Removal of passages that repeat across documents.
+
+A passage is two or more neighbouring lines, or one line of over 50 words.
+The hashes of every two neighbouring lines, and of every long line, are
+looked up over all documents. Matches that overlap or touch join to the whole
+passage, wherever it begins and ends. Of each passage the first occurrence
+stays and the others are removed; lines that share a hash are compared byte
+for byte before. Blank lines count as part of the line before them.
 Everything runs as DataFrame expressions.
 """
 
@@ -17,91 +18,104 @@ from patrolstat.llm.columns import let
 from patrolstat.llm.storage import stored
 from patrolstat.sources.tables import read_table
 
-# One line in so many ends a chunk.
-LINES_PER_CHUNK = 3
-
-
-def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
-    """``text`` as an array of (n_lines, text) chunks; joined with line
-    breaks they give the text back. Null for null."""
-    def chunks(lines: Column, hashes: Column) -> Column:
-        n = F.size(lines)
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-        ends = F.filter(F.sequence(F.lit(1), n),
-                        lambda i: (i == n) | (F.pmod(rolling(i), F.lit(lines_per_chunk)) == 0))
-        return let(ends, lambda ends: F.transform(ends, lambda end, k: let(
-            F.coalesce(F.get(ends, k - 1), F.lit(0)), lambda start: F.struct(
-                (end - start).alias("n_lines"),
-                F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text")))))
-
-    return F.when(text.isNotNull(), let(F.split(text, "\n", -1), lambda lines: let(
-        F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: chunks(lines, hashes))))
-
-
-def _chunk_rows(docs: DataFrame, *more: str) -> DataFrame:
-    """One row per chunk of several lines that holds a word."""
-    return (docs.select("doc_id", "text_key", *more, F.posexplode(line_chunks(F.col("text"))))
-            .filter((F.col("col.n_lines") > 1) & F.col("col.text").rlike(r"\S"))
-            .withColumn("hash", F.xxhash64("col.text")))
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: one row (doc_id, text_key, removed positions)
-    per document that has any. ``docs`` has doc_id, text and text_key."""
-    place = F.struct("doc_id", "text_key", "pos")
-    # Hashes alone find the candidates; only their texts are moved.
-    places = stored(_chunk_rows(docs).select("hash", place.alias("place")))
-    repeated = (places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-                .filter("n > 1").select("hash", "first"))
-    candidates = (places.join(repeated, "hash")
-                  .groupBy("place.doc_id", "place.text_key")
-                  .agg(F.collect_set("place.pos").alias("positions"))
-                  .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
-    same_row = (F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                & (F.col("text_key") == F.col("_text_key")))
-    texts = stored(_chunk_rows(docs.join(candidates, same_row), "positions")
-                   .filter(F.array_contains("positions", F.col("pos")))
-                   .select("hash", place.alias("place"), F.col("col.text").alias("chunk")))
-    kept = (texts.join(repeated.withColumnRenamed("hash", "_hash"),
-                       (F.col("hash") == F.col("_hash")) & F.col("place").eqNullSafe(F.col("first")))
-            .select("hash", "first", F.col("chunk").alias("first_chunk")).distinct())
-    return (texts.join(kept, "hash")
-            .filter((F.col("chunk") == F.col("first_chunk"))
-                    & ~F.col("place").eqNullSafe(F.col("first")))
-            .groupBy("place.doc_id", "place.text_key")
-            .agg(F.collect_set("place.pos").alias("removed")))
+# A line of over 50 words is a passage by itself.
+_LONG_LINE = r"^\s*+(?:\S++\s++){50}\S"
+
+
+def line_chunks(text: Column) -> Column:
+    """``text`` as an array of (hash, is_long, text) chunks, each a line with
+    the blank lines after it; joined with line breaks they give the text back.
+    Blank lines at the start are a chunk without a hash. Null for null."""
+    def chunk(text: Column) -> Column:
+        return let(F.substring_index(text, "\n", 1), lambda line: F.struct(
+            F.when(line.rlike(r"\S"), F.xxhash64(line)).alias("hash"),
+            line.rlike(_LONG_LINE).alias("is_long"), text.alias("text")))
+
+    return F.transform(F.split(text, r"\n(?=[^\S\n]*+\S)", -1), chunk)
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """One row per two neighbouring lines, with both hashes, and per long
+    line, whose ``next`` is null."""
+    hashes = let(F.transform(line_chunks(F.col("text")), lambda chunk: chunk.dropFields("text")),
+                 lambda chunks: F.transform(chunks, lambda chunk, i: F.struct(
+                     chunk["hash"].alias("hash"), F.get(chunks, i + 1)["hash"].alias("next"),
+                     chunk["is_long"].alias("is_long"))))
+    none = F.lit(None).cast("long")
+    nexts = F.when(F.col("col.is_long") & F.col("col.next").isNotNull(), F.array("col.next", none)).when(
+        F.col("col.is_long") | F.col("col.next").isNotNull(), F.array("col.next"))
+    return (docs.select("doc_id", "text_key", F.posexplode(hashes)).filter("col.hash IS NOT NULL")
+            .select(F.struct("doc_id", "text_key", "pos").alias("place"), F.col("col.hash").alias("hash"),
+                    F.explode(nexts).alias("next")))
+
+
+def _positions(passages: DataFrame) -> DataFrame:
+    """The positions of all lines of ``passages``, by document."""
+    pos = F.col("place.pos")
+    return (passages.select("place.doc_id", "place.text_key", F.explode(
+                F.when(F.col("next").isNull(), F.array(pos)).otherwise(F.array(pos, pos + 1))).alias("pos"))
+            .groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("positions"))
+            .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
+
+
+def _same_row(doc_id: str) -> Column:
+    return F.col(doc_id).eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines to remove: one row (_doc_id, _text_key, positions) per
+    document that has any. ``docs`` has doc_id, text and text_key."""
+    passages = stored(_passages(docs))
+    firsts = (passages.groupBy("hash", "next").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select(F.col("hash").alias("_hash"), F.col("next").alias("_next"), "first"))
+    repeated = stored(passages.join(firsts, (F.col("hash") == F.col("_hash"))
+                                    & F.col("next").eqNullSafe(F.col("_next"))).drop("_hash", "_next"))
+    # Different lines of one hash: next to never any, and they stay.
+    clashes = stored(
+        docs.join(_positions(repeated), _same_row("doc_id"))
+        .select(F.explode(let(line_chunks(F.col("text")), lambda chunks: F.transform(
+            "positions", lambda k: F.get(chunks, k)))).alias("chunk"))
+        .select("chunk.hash", F.substring_index("chunk.text", "\n", 1).alias("line")).distinct()
+        .groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("hash").alias("_hash")))
+    # Two neighbours that overlap their first occurrence, as in a line three
+    # times in a row, are no second one.
+    place, first = F.col("place"), F.col("first")
+    overlaps = (place["doc_id"].eqNullSafe(first["doc_id"]) & (place["text_key"] == first["text_key"])
+                & (place["pos"] < first["pos"] + F.when(F.col("next").isNull(), 1).otherwise(2)))
+    again = repeated.filter(~overlaps)
+    for column in ("hash", "next"):
+        again = again.join(F.broadcast(clashes), F.col(column) == F.col("_hash"), "left_anti")
+    return _positions(again)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated multi-line chunks removed from ``text``, in two
-    columns: ``row`` (the document's columns, its text and n_chars brought up
-    to date) and ``chunks_removed``.
+    """``docs`` with repeated passages removed from ``text``, in two columns:
+    ``row`` (the document's columns, its text and n_chars brought up to date)
+    and ``chunks_removed``, the number of places where lines were taken out.
 
     The occurrence with the smallest doc_id (null first), then the earliest,
-    stays. Equal rows count as one document and keep the same chunks. A text
-    may become empty; null texts stay null; single lines are never removed.
+    stays, so every line is left at least once. Equal rows count as one
+    document and keep the same lines. A text may become empty; null texts
+    stay null; a line of up to 50 words goes only together with a neighbour.
     """
-    columns = docs.columns
-    keyed = docs.select(F.struct(*columns).alias("row"), "doc_id", "text",
-                        F.xxhash64("doc_id", "text").alias("text_key"))
-    removed = repeated_chunks(keyed.select("doc_id", "text", "text_key")).withColumnsRenamed(
-        {"doc_id": "_doc_id", "text_key": "_text_key"})
-    same_row = (F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                & (F.col("text_key") == F.col("_text_key")))
-    left = F.filter(line_chunks(F.col("text")),
-                    lambda _, k: ~F.array_contains("removed", k))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda chunk: chunk["text"]), "\n"))
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
+    removed = stored(repeated_lines(docs.select("doc_id", "text", text_key)))
+    positions = F.col("positions")
+    left = let(line_chunks(F.col("row.text")), lambda chunks: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), positions), lambda k: F.get(chunks, k)["text"]))
     changed = F.col("row").withField("text", F.col("new_text"))
-    if "n_chars" in columns:
+    if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("new_text").cast(docs.schema["n_chars"].dataType))
-    return (keyed.join(removed, same_row, "left").withColumn("new_text", text)
-            .select(F.when(F.col("removed").isNull(), F.col("row")).otherwise(changed).alias("row"),
-                    F.coalesce(F.size("removed"), F.lit(0)).alias("chunks_removed")))
+    followers = F.array_intersect(positions, F.transform(positions, lambda k: k + 1))
+    return (docs.select(F.struct(*docs.columns).alias("row"), text_key)
+            .join(removed, _same_row("row.doc_id"), "left")
+            .withColumn("new_text", F.when(positions.isNotNull(), F.array_join(left, "\n")))
+            .select(F.when(positions.isNull(), F.col("row")).otherwise(changed).alias("row"),
+                    F.coalesce(F.size(positions) - F.size(followers), F.lit(0)).alias("chunks_removed")))
 
 
 def deduplicated_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its text after repeated passages are removed, and
-    how many chunks it lost."""
+    in how many places it lost lines."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs).select("row.doc_id", "row.text", "chunks_removed")

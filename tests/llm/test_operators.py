@@ -147,6 +147,24 @@ def test_chunks_give_the_text_back_and_repeats_go(spark):
     assert line_chunks.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_whole_passages_go_wherever_they_stand(spark):
+    lines = prose(11, 12 * 60).split("\n")
+    long_line = " ".join(prose(12, 51).split())
+    a, b, c, d = lines[:4]
+    own = iter(lines[10:])
+    rows = [(1, "\n".join([next(own), a, b, c, d, next(own), long_line, next(own)]), "a")]
+    want = {1: rows[0][1]}
+    for k, passage in enumerate([[a, b], [b, c, d], [a, b, "", c, d], [long_line], [a], [long_line[:-20]]], 2):
+        before, after = next(own), next(own)
+        rows.append((k, "\n".join([before, *passage, after]), "a"))
+        want[k] = "\n".join([before, after] if k < 6 else [before, *passage, after])
+    rows += [(20, "\n".join([a, b, c]), "a"), (21, "x\nx\nx", "a"), (22, "y\ny\ny\ny\ny", "a"), (23, "\n\nz\n\n", "a")]
+    want |= {20: "", 21: "x\nx\nx", 22: "y\ny", 23: "\n\nz\n\n"}
+    found = line_chunks.remove_repeated_chunks(documents(spark, rows)).collect()
+    assert {r.row.doc_id: r.row.text for r in found} == want
+    assert {r.row.doc_id for r in found if r.chunks_removed == 1} == {2, 3, 4, 5, 20, 22}
+
+
 def test_near_copies_match_all_pairs(spark):
     base = prose(7, 200).split()
     texts = [(20 + k, " ".join([*base[:k * 5], "changed", *base[k * 5 + 1:]]), "a") for k in range(12)]
