@@ -8,6 +8,7 @@ stage reads it. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patrolstat.llm import line_chunks, mixing, near_copies, packing, text_quality
 from patrolstat.llm.storage import stored
@@ -20,10 +21,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without multi-line passages that an earlier document
-    has too; documents of which nothing is left go."""
+    """The documents without passages that an earlier document has too;
+    documents of which nothing but white space is left go."""
     rows = line_chunks.remove_repeated_chunks(docs)
-    return rows.filter("chunks_removed = 0 OR trim(row.text) <> ''").select("row.*")
+    return rows.filter((F.col("chunks_removed") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

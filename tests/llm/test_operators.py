@@ -165,6 +165,20 @@ def test_whole_passages_go_wherever_they_stand(spark):
     assert {r.row.doc_id for r in found if r.chunks_removed == 1} == {2, 3, 4, 5, 20, 22}
 
 
+def test_copied_documents_leave_no_fragments(spark, scratch):
+    import corpus_pipeline
+
+    texts = {k: prose(400 + k, 40 + 12 * k) for k in range(12)}
+    rows = [(k, t, "a") for k, t in texts.items()]
+    rows += [(100 + k, t, "b") for k, t in texts.items()] + [(200 + k, f"\n\t\n{t}\n", "b") for k, t in texts.items()]
+    rows += [(300, "one short line", "a"), (301, "one short line", "b")]
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = storage.stored(stage(spark, docs, scratch))
+    assert {r.doc_id: r.text for r in docs.collect()} == texts | {300: "one short line"}
+
+
 def test_near_copies_match_all_pairs(spark):
     base = prose(7, 200).split()
     texts = [(20 + k, " ".join([*base[:k * 5], "changed", *base[k * 5 + 1:]]), "a") for k in range(12)]
