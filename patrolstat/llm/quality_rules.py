@@ -26,7 +26,8 @@ CORE_SHARE = 0.75
 CORE_FACTOR = 1.49
 # Chi-squared(4) exceeds this once in a million times.
 MAX_DISTANCE2 = 33.4
-# Groups with fewer documents use their language's estimate, then that of all.
+# Groups with fewer documents are measured by the estimate of all documents of
+# their language, and languages with fewer by that of all documents.
 MIN_GROUP = 200
 STEPS = 6
 # The ratios, and the spread below which differences between them mean nothing.
@@ -92,17 +93,25 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def _with_group(rows: DataFrame, min_group: int) -> DataFrame:
-    """``rows`` with the ``unit`` whose estimate they use: their language
-    and source, or the language or everything where that has few rows."""
+def _with_units(rows: DataFrame, min_group: int) -> DataFrame:
+    """``rows`` once for every ``unit`` whose estimate rests on them: their
+    language and source, their language, and everything, the latter two only
+    where a group with few rows uses them. ``judged_by`` is the unit whose
+    estimate a row is measured by."""
     sizes = stored(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")))
-    units = stored(sizes.withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang"))).select(
+    by_lang = Window.partitionBy("lang")
+    group, lang, everything = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")
+    units = stored(sizes.withColumns({"n_lang": F.sum("n").over(by_lang), "n_least": F.min("n").over(by_lang)}).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.when(F.col("n") >= min_group, F.to_json(F.array("lang", "source")))
-        .when(F.col("n_lang") >= min_group, F.to_json(F.array("lang")))
-        .otherwise("[]").alias("unit")))
+        F.when(F.col("n") >= min_group, group).when(F.col("n_lang") >= min_group, lang)
+        .otherwise(everything).alias("judged_by"),
+        F.when(F.col("n") >= min_group, group).alias("group"),
+        F.when((F.col("n_lang") >= min_group) & (F.col("n_least") < min_group), lang).alias("language")))
+    all_used = not units.filter(F.col("judged_by") == everything).isEmpty()
+    shared = F.array("group", "language", *[everything] * all_used)
     return rows.join(broadcast_if_small(units), F.col("lang").eqNullSafe(F.col("_lang"))
-                     & F.col("source").eqNullSafe(F.col("_source"))).drop("_lang", "_source")
+                     & F.col("source").eqNullSafe(F.col("_source"))).select(
+        *rows.columns, "judged_by", F.explode(F.array_compact(shared)).alias("unit"))
 
 
 def _estimate(rows: DataFrame, factor: float) -> DataFrame:
@@ -167,8 +176,8 @@ def quality_verdicts(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(text_statistics(docs).withColumn("base_failed", base_failed))
-    passed = stored(_with_group(counted.filter("NOT base_failed").withColumns(_ratios()), min_group))
-    judged = robust_distances(passed).withColumn("kept", F.col("distance2") <= MAX_DISTANCE2)
+    passed = stored(_with_units(counted.filter("NOT base_failed").withColumns(_ratios()), min_group))
+    judged = robust_distances(passed).filter("unit = judged_by").withColumn("kept", F.col("distance2") <= MAX_DISTANCE2)
     failed = counted.filter("base_failed").withColumns(
         {"distance2": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = [*counted.columns, "distance2", "kept"]

@@ -215,6 +215,17 @@ def test_quality_counts_and_outliers(spark):
     assert quality_rules.quality_verdicts(documents(spark, [])).count() == 0
 
 
+def test_small_groups_are_measured_by_all_documents(spark):
+    # Made-up junk: every word ends in symbols.
+    junk = "\n".join(f"{w}$$$" for w in prose(9, 200).split())
+    rows = [(k, prose(300 + k, 120 + k), "en", "large") for k in range(60)]
+    rows += [(100, junk, "en", "tiny"), (101, prose(8, 150), "en", "small"), (102, junk, "xx", "tiny"), (103, junk, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = quality_rules.quality_verdicts(docs, min_group=30).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id for r in found if not r.kept} == {100, 102, 103}
+
+
 def test_quality_model_learns_without_bad_examples(spark):
     # Made-up good and bad texts; no bad one is ever labelled.
     good = [(k, prose(k, 80 + k % 90), "a") for k in range(700)]
