@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolstat.llm.columns import let
 from patrolstat.llm.storage import stored
 
-_SCHEMA = ("struct<properties: map<string, struct<type: string>>, required: array<string>, "
-           "additionalProperties: boolean>")
+# What is checked, and what says nothing about values. Others are reported.
+_KEYWORDS = ["type", "enum", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "properties", "required",
+             "additionalProperties", "items", "title", "description", "default", "examples", "$schema", "$id", "$comment"]
+# How deep arguments are checked; schemas of deeper values are reported.
+LEVELS = 6
 # How JSON schema types appear as types of parsed values.
 _TYPES = {
     "string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT|DECIMAL\\(\\d+,0\\)",
@@ -53,28 +57,78 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
     return levels if levels is not None else waiting.withColumn("level", F.lit(None).cast("int"))
 
 
-def argument_problems(arguments: Column, schema: Column) -> Column:
-    """What is wrong with parsed ``arguments`` by the parsed ``schema``, as a
-    sorted array of texts; empty if nothing is."""
-    values = F.coalesce(F.try_variant_get(arguments, "$", "map<string, variant>"),
-                        F.create_map().cast("map<string, variant>"))
-    names = F.map_keys(values)
-    missing = F.transform(F.filter(schema["required"], lambda name: ~F.array_contains(names, name)),
-                          lambda name: F.concat(F.lit("missing "), name))
+def _fields(value: Column) -> Column:
+    """The fields of a variant object; none for other values."""
+    return F.coalesce(F.when(F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(
+        value, "$", "map<string, variant>")), F.create_map().cast("map<string, variant>"))
+
+
+def _value_problems(node: Column) -> Column:
+    """What is wrong with the value of ``node`` (path, value, schema) itself."""
+    path, value, schema = node["path"], node["value"], node["schema"]
+    setting = lambda name, kind: F.try_variant_get(schema, f"$.{name}", kind)
+    at = lambda name: F.when(path == "", name).otherwise(F.concat(path, F.lit("."), name))
+    problem = lambda wrong, text: F.when(wrong, F.array(F.concat(F.lit(f"{text} "), path)))
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     patterns = F.create_map(*[F.lit(x) for pair in _TYPES.items() for x in pair])
-    wrong = F.transform(
-        F.filter(F.map_entries(values), lambda x: F.coalesce(~F.rlike(F.schema_of_variant(x["value"]), F.concat(
-            F.lit("^("), F.try_element_at(patterns, F.try_element_at(schema["properties"], x["key"])["type"]),
-            F.lit(")$"))), F.lit(False))),
-        lambda x: F.concat(F.lit("wrong type "), x["key"]))
-    unknown = F.when(~schema["additionalProperties"], F.transform(
-        F.filter(names, lambda name: ~F.array_contains(F.map_keys(schema["properties"]), name)),
-        lambda name: F.concat(F.lit("unknown "), name)))
+    fits = lambda name: F.rlike(kind, F.concat(
+        F.lit("^("), F.coalesce(F.try_element_at(patterns, name), F.lit("")), F.lit(")$")))
+    types = F.coalesce(setting("type", "array<string>"), F.array(setting("type", "string")))
+    number = F.when(fits(F.lit("number")), F.try_variant_get(value, "$", "double"))
+    limit = lambda name: setting(name, "double")
+    outside = [number < limit("minimum"), number > limit("maximum"),
+               number <= limit("exclusiveMinimum"), number >= limit("exclusiveMaximum")]
+    json = lambda x: F.coalesce(F.to_json(F.struct(x.alias("x"))), F.lit("{}"))
+    names, is_object = F.map_keys(_fields(value)), kind.startswith("OBJECT")
+    known = F.map_keys(_fields(setting("properties", "variant")))
+    found = [
+        problem(setting("type", "variant").isNotNull() & ~F.exists(types, fits), "wrong type"),
+        problem(~F.exists(setting("enum", "array<variant>"), lambda x: json(x) == json(value)), "not in enum"),
+        problem(F.exists(F.array(*outside), lambda x: F.coalesce(x, F.lit(False))), "out of range"),
+        F.when(is_object, F.transform(F.filter(setting("required", "array<string>"), lambda x: ~F.array_contains(
+            names, x)), lambda x: F.concat(F.lit("missing "), at(x)))),
+        F.when(is_object & (F.schema_of_variant(setting("additionalProperties", "variant")) == "BOOLEAN")
+               & ~setting("additionalProperties", "boolean"), F.transform(F.filter(
+                   names, lambda x: ~F.array_contains(known, x)), lambda x: F.concat(F.lit("unknown "), at(x)))),
+        F.transform(F.filter(F.map_entries(_fields(schema)), lambda x: ~x["key"].isin(_KEYWORDS) | (
+            (x["key"] == "additionalProperties") & (F.schema_of_variant(x["value"]) != "BOOLEAN"))),
+            lambda x: F.concat(F.lit("unsupported schema keyword "), at(x["key"]))),
+        problem(~F.schema_of_variant(schema).startswith("OBJECT"), "unsupported schema"),
+    ]
     none = F.array().cast("array<string>")
-    found = F.array_sort(F.concat(*[F.coalesce(x, none) for x in (missing, wrong, unknown)]))
+    return F.concat(*[F.coalesce(x, none) for x in found])
+
+
+def _parts(node: Column) -> Column:
+    """The fields and items of a node's value that its schema describes."""
+    path, value, schema = node["path"], node["value"], node["schema"]
+    part = lambda name, value, schema: F.struct(name.alias("path"), value.alias("value"), schema.alias("schema"))
+    known = _fields(F.try_variant_get(schema, "$.properties", "variant"))
+    fields = F.transform(
+        F.filter(F.map_entries(_fields(value)), lambda x: F.try_element_at(known, x["key"]).isNotNull()),
+        lambda x: part(F.when(path == "", x["key"]).otherwise(F.concat(path, F.lit("."), x["key"])),
+                       x["value"], F.try_element_at(known, x["key"])))
+    each = F.try_variant_get(schema, "$.items", "variant")
+    items = F.transform(F.when(each.isNotNull() & F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(
+        value, "$", "array<variant>")), lambda x, i: part(F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), x, each))
+    return F.when(items.isNotNull(), items).otherwise(fields)
+
+
+def argument_problems(arguments: Column, schema: Column) -> Column:
+    """What is wrong with parsed ``arguments`` by the parsed ``schema``, as a
+    sorted array of texts; empty if nothing is. Schema keywords that are not
+    checked are problems too."""
+    def below(nodes: Column, levels: int) -> Column:
+        if not levels:
+            return F.transform(nodes, lambda node: F.concat(F.lit("too deep to check "), node["path"]))
+        return F.concat(F.flatten(F.transform(nodes, _value_problems)),
+                        let(F.flatten(F.transform(nodes, _parts)), lambda parts: below(parts, levels - 1)))
+
+    root = F.array(F.struct(F.lit("").alias("path"), arguments.alias("value"), schema.alias("schema")))
     return (F.when(arguments.isNull() | ~F.schema_of_variant(arguments).startswith("OBJECT"),
                    F.array(F.lit("arguments are no JSON object")))
-            .when(schema.isNull(), F.array(F.lit("unknown tool"))).otherwise(found))
+            .when(schema.isNull(), F.array(F.lit("unknown tool")))
+            .otherwise(F.array_sort(let(root, lambda nodes: below(nodes, LEVELS)))))
 
 
 def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -100,7 +154,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     levels = dependency_levels(first.filter("call_id IS NOT NULL"))
     renamed = lambda df: df.withColumnsRenamed({"conv_id": "_conv", "call_id": "_call"})
     same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("call_id") == F.col("_call"))
-    schemas = tools.select(F.col("tool").alias("_tool"), F.from_json("schema", _SCHEMA).alias("schema"))
+    schemas = tools.select(F.col("tool").alias("_tool"), F.try_parse_json("schema").alias("schema"))
     known = (first.withColumn("is_call", F.lit(True))
              .join(renamed(levels.withColumn("waits", F.lit(True))), same, "left").drop("_conv", "_call")
              .join(schemas, F.col("tool") == F.col("_tool"), "left")

@@ -297,3 +297,20 @@ def test_tool_calls_link_order_and_validate(spark):
     assert found[2, "a"].problems == ["arguments are no JSON object", "no result"]
     assert found[2, None].problems == ["no result"] and found[2, "z"].problems == ["no call"]
     assert tool_calls.linked_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
+
+
+def test_arguments_are_checked_by_the_whole_schema(spark):
+    # Made-up arguments.
+    schema = """{"type": "object", "properties": {
+        "unit": {"enum": ["C", "F", 1]}, "day": {"type": ["string", "null"]}, "n": {"type": "integer", "minimum": 1, "maximum": 9},
+        "place": {"type": "object", "properties": {"lat": {"type": "number"}}, "required": ["lat"], "additionalProperties": false},
+        "tags": {"type": "array", "items": {"type": "string"}}, "code": {"type": "string", "pattern": "^a"}}}"""
+    cases = {
+        '{"unit": "C", "day": null, "n": 9, "place": {"lat": 1.5}, "tags": ["a"]}': [],
+        '{"unit": "1", "day": 3, "n": 10}': ["not in enum unit", "out of range n", "wrong type day"],
+        '{"unit": 1, "place": {"x": 1}, "tags": ["a", 2]}': ["missing place.lat", "unknown place.x", "wrong type tags[1]"],
+        '{"code": "b"}': ["unsupported schema keyword code.pattern"],
+    }
+    rows = spark.createDataFrame([(x, schema) for x in cases], "arguments string, schema string")
+    found = rows.select("arguments", tool_calls.argument_problems(F.try_parse_json("arguments"), F.try_parse_json("schema")))
+    assert {r[0]: r[1] for r in found.collect()} == cases
