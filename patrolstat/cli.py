@@ -30,6 +30,12 @@ Jobs:
   delivery-searches-by-ethnicity  raw delivery -> report text
   merge-latest-crimes    current crimes table + new street files -> new current table
   crime-outcome-merge    street files + outcome files -> latest outcome per crime
+  update-crimes          street files and/or outcome files -> stored table of current
+                         crimes, updated in place
+  update-outcome-files   one delivery of outcome files -> stored outcome events, replaced
+                         file by file
+  current-crime-outcomes  stored table of current crimes -> latest outcome per crime
+  searches-by-area       stop-and-search files + street files + profile -> CSV per area
   stream-report          landing folder of Parquet rows -> running report change log
   stream-enrich          landing street crimes + profile -> enriched sink, exactly once
   current-report         change log (+ snapshot) -> current report (Parquet)
@@ -46,7 +52,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.plans import classifier, crimes, documents, incremental, searches, street
+from patrolstat.plans import (
+    classifier, crimes, current_state, documents, incremental, places, searches, street,
+)
 from patrolstat.plans.delivery import delivery_crime_documents, delivery_searches_by_ethnicity
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
 from patrolstat.plans.outcomes import department_outcome_comparison
@@ -251,6 +259,36 @@ def run_crime_outcome_merge(spark, args):
     crimes.crime_outcome_merge(street_rows, outcomes).write.mode(args.mode).parquet(args.output)
 
 
+def run_update_crimes(spark, args):
+    """Bring street files, outcome files or both into the stored table.
+    Files may come late or again; only changed months are written."""
+    store = current_state.crimes_store(spark, args.store)
+    outcomes = args.outcomes and _with_input_file(read_csv(spark, args.outcomes, OUTCOME_COLUMNS))
+    changed = current_state.update_current_crimes(
+        store, args.street and _street(spark, args.street), outcomes or None)
+    print(f"months written: {', '.join(changed) or 'none'}")
+
+
+def run_update_outcome_files(spark, args):
+    """Replace the stored events of every file that is newly delivered."""
+    rows = _with_input_file(read_csv(spark, args.input, OUTCOME_COLUMNS))
+    changed = current_state.update_outcome_events(
+        current_state.events_store(spark, args.store),
+        rows.withColumn("delivered_at", F.lit(args.delivered_at)))
+    print(f"months written: {', '.join(changed) or 'none'}")
+
+
+def run_current_crime_outcomes(spark, args):
+    store = current_state.crimes_store(spark, args.store)
+    current_state.current_crime_outcomes(store).write.mode(args.mode).parquet(args.output)
+
+
+def run_searches_by_area(spark, args):
+    """Searches and crimes per area, as CSV."""
+    centres = places.area_centres(_street(spark, args.street), _profile(spark, args.profile))
+    write_csv(places.searches_and_crimes_by_area(_searches(spark, args), centres), args.output, mode=args.mode)
+
+
 REPORTS = {
     "ethnicity": (searches.ETHNICITY_KEYS, searches.ETHNICITY_DETAILS, None),
     "gender-hour": (searches.GENDER_HOUR_KEYS, searches.GENDER_HOUR_DETAILS, searches.with_hour),
@@ -386,6 +424,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--current", default=None, help="current crimes table (Parquet)")
     job("department-outcomes", run_department_outcomes, "input", "crimes")
     job("crime-outcome-merge", run_crime_outcome_merge, "input", "outcomes")
+    p = job("update-crimes", run_update_crimes, output="store")
+    p.add_argument("--street", default=None, help="street files")
+    p.add_argument("--outcomes", default=None, help="outcome files")
+    p = job("update-outcome-files", run_update_outcome_files, "input", output="store")
+    p.add_argument("--delivered-at", required=True, help="time of the delivery, e.g. 2016-03-05T04:10:59Z")
+    job("current-crime-outcomes", run_current_crime_outcomes, "store")
+    job("searches-by-area", run_searches_by_area, "input", "street", "profile")
     report_names = sorted([*REPORTS, "crime-by-area"])
     p = job("stream-report", run_stream_report, "input", "checkpoint", output="changes")
     p.add_argument("--report", choices=report_names, required=True)

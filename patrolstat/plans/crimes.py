@@ -82,11 +82,6 @@ def street_crimes_latest_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return latest_crimes(read_table(spark, tables_dir, "street_crimes"))
 
 
-def crime_outcome_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crime_outcome_merge(read_table(spark, tables_dir, "street_crimes"),
-                               read_table(spark, tables_dir, "crime_outcomes"))
-
-
 def crime_outcome_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crime_outcome_history(read_table(spark, tables_dir, "crime_outcomes"),
                                  read_table(spark, tables_dir, "street_crimes"))

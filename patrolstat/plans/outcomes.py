@@ -17,7 +17,7 @@ from patrolstat.sources.tables import read_table
 DELIVERED_COLUMNS = [*OUTCOME_COLUMNS, "source_file", "delivered_at"]
 EVENT_COLUMNS = ["crime_id", "month", "outcome_type", "source_file"]
 LATE_AFTER_MONTHS = 6
-_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Search outcomes in the wording that crime outcomes use.
 CRIME_WORDING = {
@@ -43,7 +43,7 @@ def refreshed_outcomes(deliveries: DataFrame, stored: DataFrame | None = None) -
 
 def _month_number(month: Column) -> Column:
     """Months since year 0 of a yyyy-MM text; null for any other text."""
-    return F.when(month.rlike(_MONTH), F.substring(month, 1, 4).try_cast("int") * 12
+    return F.when(month.rlike(MONTH_PATTERN), F.substring(month, 1, 4).try_cast("int") * 12
                   + F.substring(month, 6, 2).try_cast("int"))
 
 

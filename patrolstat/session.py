@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a shared folder "
         "(or call SparkContext.setCheckpointDir) before running this job")
+
+
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

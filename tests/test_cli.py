@@ -8,6 +8,7 @@ import pytest
 
 from patrolstat.cli import main
 from patrolstat.plans.areas import area_profile
+from patrolstat.plans.current_state import events_store
 from patrolstat.schemas import AREA_CLASS_COLUMNS, POSTCODE_COLUMNS
 from patrolstat.sources.csv_files import read_csv
 from patrolstat.sources.report_text import read_report_text
@@ -206,3 +207,32 @@ def test_street_lines_need_every_field(spark, tmp_path):
     _write(str(path), lines)
     rows = read_csv(spark, str(tmp_path / "street"), STREET_COLUMNS).collect()
     assert [(r.crime_id, r.outcome, r.context) for r in rows] == [("c1", "Local resolution", "")]
+
+
+def test_stored_crimes_take_in_deliveries(spark, tmp_path):
+    street, outcomes, store = (str(tmp_path / name) for name in ("street", "outcomes", "store"))
+    _write(f"{street}/2016-01/2016-01-testshire-street.csv",
+           [STREET_HEADER, _crime("c1", "2016-01", "Under investigation"), _crime("c2", "2016-01", "")])
+    _write(f"{outcomes}/2016-02/2016-02-testshire-outcomes.csv",
+           ["a,b,c,d,e,f,g,h,i,j", "c1,2016-02,P,P,-1.0,52.0,On or near A,L1,Town 1,Local resolution"])
+    main(["update-crimes", "--street", street, "--store", store])
+    for _ in range(2):
+        main(["update-crimes", "--outcomes", outcomes, "--store", store])
+    main(["current-crime-outcomes", "--store", store, "--output", str(tmp_path / "out")])
+    rows = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert rows == {("c1", "Local resolution", "2016-02", "outcomes"), ("c2", "", "2016-01", "street")}
+    events = str(tmp_path / "events")
+    for time in ("2016-03-02", "2016-03-01"):
+        main(["update-outcome-files", "--input", outcomes, "--delivered-at", time, "--store", events])
+    assert [r.delivered_at for r in events_store(spark, events).rows().collect()] == ["2016-03-02"]
+
+
+def test_searches_by_area_job(spark, search_tree, tmp_path):
+    profile, street, out = (str(tmp_path / name) for name in ("profile", "street", "by-area"))
+    _write(f"{profile}/areas.csv", ["L1,Town 1,R,Region,A,a,a1", "L2,Town 2,R,Region,B,b,b1"])
+    _write(f"{street}/2016-01/2016-01-testshire-street.csv", [
+        STREET_HEADER, "c1,2016-01,P,P,-1.2,52.11,On or near A,L1,Town 1,Burglary,,",
+        "c2,2016-01,P,P,-1.2,53.0,On or near B,L2,Town 2,Burglary,,"])
+    main(["searches-by-area", "--input", search_tree, "--street", street, "--profile", profile, "--output", out])
+    rows = {tuple(r) for r in read_csv(spark, out, ["area", "a", "b", "c", "searches", "crimes"], header=False).collect()}
+    assert rows == {("L1", "A", "a", "a1", "6", "1"), ("L2", "B", "b", "b1", "0", "1")}
