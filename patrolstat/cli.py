@@ -2,7 +2,8 @@
 
 Run ``python -m patrolstat <job> --help`` for a job's arguments. Inputs are
 CSV files or folders of them at any depth, with a header in every file,
-read with fixed all-text schemas; lines missing a field are dropped.
+read with fixed all-text schemas. A line that lacks a field the job reads is
+dropped, and the job says how many were; raw deliveries set such lines aside.
 Outputs are folders written in parallel.
 
 Jobs:
@@ -47,9 +48,10 @@ Jobs:
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.plans import (
@@ -68,8 +70,9 @@ from patrolstat.plans.delivery import (
 )
 from patrolstat.plans.exports import read_enriched_csv, strip_header
 from patrolstat.schemas import (
-    AREA_CLASS_COLUMNS, AREA_PROFILE_COLUMNS, ML_DATASET_COLUMNS, OUTCOME_COLUMNS,
-    POSTCODE_COLUMNS, STOP_SEARCH_COLUMNS, STREET_COLUMNS,
+    AREA_CLASS_COLUMNS, AREA_PROFILE_COLUMNS, CLASS_LEVELS, ML_DATASET_COLUMNS, OUTCOME_COLUMNS,
+    POSTCODE_COLUMNS, STOP_SEARCH_COLUMNS, STOP_SEARCH_EXTRACT_COLUMNS, STREET_COLUMNS,
+    STREET_ENRICHED_COLUMNS, STREET_ENRICHED_GEO_COLUMNS,
 )
 from patrolstat.session import build_session
 from patrolstat.sources.csv_files import read_csv, write_csv
@@ -78,9 +81,28 @@ from patrolstat.sources.report_text import format_report_lines, write_report_tex
 from patrolstat.sources.text_files import feed_from_text_files
 
 
-def _searches(spark: SparkSession, args) -> DataFrame:
-    return read_csv(spark, args.input, STOP_SEARCH_COLUMNS, header=True, recursive=True,
-                    missing_ok=getattr(args, "missing_ok", False))
+AREA_CLASS_FIELDS = ["oa_code", "region_code", "region_name", *CLASS_LEVELS]
+LOOKUP_FIELDS = ["oa_code", "lsoa_code", "lsoa_name"]
+PLACE_FIELDS = ["lsoa_code", "lsoa_name", "latitude", "longitude"]
+ETHNICITY_FIELDS = [*searches.ETHNICITY_KEYS, *searches.ETHNICITY_DETAILS]
+GENDER_FIELDS = ["gender", "age_range", "search_date", *searches.GENDER_HOUR_DETAILS]
+LEGISLATION_FIELDS = ["legislation", *searches.LEGISLATION_DETAILS]
+
+
+def _delivered(spark: SparkSession, args, path: str, columns: list[str],
+               needed: Sequence[str] | None = None) -> DataFrame:
+    """Delivered files of which the job reads the ``needed`` fields (default:
+    all); ``main`` reports how many lines were dropped."""
+    counts = Observation()
+    rows = read_csv(spark, path, columns, needed=needed or columns, counts=counts)
+    args.read_files.append((path, counts))
+    return rows
+
+
+def _searches(spark: SparkSession, args, needed: Sequence[str] | None = None) -> DataFrame:
+    if getattr(args, "missing_ok", False):
+        return read_csv(spark, args.input, STOP_SEARCH_COLUMNS, missing_ok=True, needed=needed)
+    return _delivered(spark, args, args.input, STOP_SEARCH_COLUMNS, needed)
 
 
 def _source_file() -> F.Column:
@@ -89,9 +111,9 @@ def _source_file() -> F.Column:
     return F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
 
 
-def _street(spark: SparkSession, path: str) -> DataFrame:
+def _street(spark: SparkSession, args, path: str, needed: Sequence[str] | None = None) -> DataFrame:
     """Street files at any depth, with the file each row came from."""
-    rows = read_csv(spark, path, STREET_COLUMNS, header=True, recursive=True)
+    rows = _delivered(spark, args, path, STREET_COLUMNS, needed)
     return rows.withColumn("source_file", _source_file())
 
 
@@ -100,14 +122,15 @@ def _profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_area_profile(spark, args):
-    classes = read_csv(spark, args.classes, AREA_CLASS_COLUMNS)
-    lookup = read_csv(spark, args.lookup, POSTCODE_COLUMNS)
+    classes = _delivered(spark, args, args.classes, AREA_CLASS_COLUMNS, AREA_CLASS_FIELDS)
+    lookup = _delivered(spark, args, args.lookup, POSTCODE_COLUMNS, LOOKUP_FIELDS)
     write_csv(area_profile(classes, lookup), args.output, mode=args.mode)
 
 
-def _enrichment(job: Callable[[DataFrame, DataFrame], DataFrame]):
+def _enrichment(job: Callable[[DataFrame, DataFrame], DataFrame], columns: list[str]):
     def run(spark, args):
-        write_csv(job(_street(spark, args.street), _profile(spark, args.profile)),
+        needed = [c for c in columns if c in STREET_COLUMNS]
+        write_csv(job(_street(spark, args, args.street, needed), _profile(spark, args.profile)),
                   args.output, mode=args.mode)
     return run
 
@@ -118,7 +141,7 @@ def run_crime_by_area(spark, args):
 
 
 def run_stop_search_extract(spark, args):
-    write_csv(searches.stop_search_extract(_searches(spark, args)), args.output, mode=args.mode)
+    write_csv(searches.stop_search_extract(_searches(spark, args, STOP_SEARCH_EXTRACT_COLUMNS)), args.output, mode=args.mode)
 
 
 def run_strip_header(spark, args):
@@ -126,18 +149,18 @@ def run_strip_header(spark, args):
 
 
 def run_searches_by_ethnicity(spark, args):
-    write_report_text(searches.searches_by_ethnicity(_searches(spark, args)), args.output,
+    write_report_text(searches.searches_by_ethnicity(_searches(spark, args, ETHNICITY_FIELDS)), args.output,
                       searches.ETHNICITY_KEYS, searches.ETHNICITY_DETAILS, mode=args.mode,
                       strip_parentheses=args.strip_parentheses)
 
 
 def run_searches_by_gender_hour(spark, args):
-    write_report_text(searches.searches_by_gender_hour(_searches(spark, args)), args.output,
+    write_report_text(searches.searches_by_gender_hour(_searches(spark, args, GENDER_FIELDS)), args.output,
                       searches.GENDER_HOUR_KEYS, searches.GENDER_HOUR_DETAILS, mode=args.mode)
 
 
 def run_outcomes_by_legislation(spark, args):
-    write_report_text(searches.outcomes_by_legislation(_searches(spark, args)), args.output,
+    write_report_text(searches.outcomes_by_legislation(_searches(spark, args, LEGISLATION_FIELDS)), args.output,
                       ["legislation"], searches.LEGISLATION_DETAILS, mode=args.mode)
 
 
@@ -147,28 +170,28 @@ def _with_input_file(df: DataFrame) -> DataFrame:
 
 def run_outcomes_by_force_legislation(spark, args):
     """One report per force: text files under force=<name>/ folders."""
-    report = searches.outcomes_by_force_legislation(_with_input_file(_searches(spark, args)))
+    report = searches.outcomes_by_force_legislation(_with_input_file(_searches(spark, args, LEGISLATION_FIELDS)))
     lines = format_report_lines(report, ["legislation"], searches.LEGISLATION_DETAILS,
                                 keep=["force"])
     lines.write.mode(args.mode).partitionBy("force").text(args.output)
 
 
 def run_street_outcome_counts(spark, args):
-    write_csv(street.street_outcome_counts(_street(spark, args.input)), args.output,
+    write_csv(street.street_outcome_counts(_street(spark, args, args.input, ["outcome"])), args.output,
               mode=args.mode)
 
 
 def run_street_outcomes_by_force(spark, args):
     """One result per force: CSV files under force=<name>/ folders."""
-    counts = street.street_outcomes_by_force(_street(spark, args.input))
+    counts = street.street_outcomes_by_force(_street(spark, args, args.input, ["outcome"]))
     (counts.write.mode(args.mode).partitionBy("force")
         .option("emptyValue", "").option("nullValue", "").csv(args.output))
 
 
 def run_department_outcomes(spark, args):
     """How each force's searches and crimes end, as CSV."""
-    write_csv(department_outcome_comparison(_with_input_file(_searches(spark, args)),
-                                            _street(spark, args.crimes)), args.output, mode=args.mode)
+    write_csv(department_outcome_comparison(_with_input_file(_searches(spark, args, ["outcome"])),
+                                            _street(spark, args, args.crimes, ["outcome"])), args.output, mode=args.mode)
 
 
 def run_outcome_classifier(spark, args):
@@ -184,19 +207,23 @@ def run_score_crimes(spark, args):
     write_csv(classifier.score_crimes(args.model, ml), args.output, mode=args.mode)
 
 
+def _store_documents(docs: DataFrame, args) -> None:
+    print(f"{write_documents(docs, args.collection, mode=args.mode)} documents written")
+
+
 def run_area_documents(spark, args):
     report = street.crime_by_area(read_enriched_csv(spark, args.input))
-    write_documents(documents.area_documents(report), args.collection, mode=args.mode)
+    _store_documents(documents.area_documents(report), args)
 
 
 def run_ethnicity_documents(spark, args):
-    report = searches.searches_by_ethnicity(_searches(spark, args))
-    write_documents(documents.ethnicity_documents(report), args.collection, mode=args.mode)
+    report = searches.searches_by_ethnicity(_searches(spark, args, ETHNICITY_FIELDS))
+    _store_documents(documents.ethnicity_documents(report), args)
 
 
 def run_gender_documents(spark, args):
-    report = searches.searches_by_gender_hour(_searches(spark, args))
-    write_documents(documents.gender_documents(report), args.collection, mode=args.mode)
+    report = searches.searches_by_gender_hour(_searches(spark, args, GENDER_FIELDS))
+    _store_documents(documents.gender_documents(report), args)
 
 
 def run_load_delivery(spark, args):
@@ -220,18 +247,19 @@ def _feed(spark: SparkSession, args) -> DataFrame:
 
 
 def _write_quarantine(feed: DataFrame, kind: FileKind, args) -> None:
-    """Malformed lines go to ``--quarantine``, with the reason."""
-    if args.quarantine:
-        quarantined(feed, kind).write.mode(args.mode).parquet(args.quarantine)
+    """Malformed lines go to ``--quarantine``, with the reason; by default
+    to a folder beside the output."""
+    target = args.quarantine or f"{(getattr(args, 'collection', None) or args.output).rstrip('/')}-quarantine"
+    quarantined(feed, kind).write.mode(args.mode).parquet(target)
 
 
 def run_delivery_crime_documents(spark, args):
     feed = _feed(spark, args)
     _write_quarantine(feed, STREET_FILES, args)
-    classes = read_csv(spark, args.classes, AREA_CLASS_COLUMNS)
-    lookup = read_csv(spark, args.lookup, POSTCODE_COLUMNS)
+    classes = _delivered(spark, args, args.classes, AREA_CLASS_COLUMNS, AREA_CLASS_FIELDS)
+    lookup = _delivered(spark, args, args.lookup, POSTCODE_COLUMNS, LOOKUP_FIELDS)
     docs = delivery_crime_documents(feed, classes, lookup)
-    write_documents(docs, args.collection, mode=args.mode)
+    _store_documents(docs, args)
 
 
 def run_delivery_searches_by_ethnicity(spark, args):
@@ -245,7 +273,7 @@ def run_merge_latest_crimes(spark, args):
     """Upsert: a crime's row is replaced only by one from a newer file. The
     merged table is written to a new folder; rerunning with the same
     files gives the same table."""
-    incoming = _street(spark, args.input).select(*STREET_TABLE_COLUMNS)
+    incoming = _street(spark, args, args.input).select(*STREET_TABLE_COLUMNS)
     if args.current:
         merged = crimes.merge_latest_crimes(spark.read.parquet(args.current), incoming)
     else:
@@ -254,8 +282,8 @@ def run_merge_latest_crimes(spark, args):
 
 
 def run_crime_outcome_merge(spark, args):
-    street_rows = _street(spark, args.input)
-    outcomes = read_csv(spark, args.outcomes, OUTCOME_COLUMNS)
+    street_rows = _street(spark, args, args.input)
+    outcomes = _delivered(spark, args, args.outcomes, OUTCOME_COLUMNS)
     crimes.crime_outcome_merge(street_rows, outcomes).write.mode(args.mode).parquet(args.output)
 
 
@@ -263,15 +291,15 @@ def run_update_crimes(spark, args):
     """Bring street files, outcome files or both into the stored table.
     Files may come late or again; only changed months are written."""
     store = current_state.crimes_store(spark, args.store)
-    outcomes = args.outcomes and _with_input_file(read_csv(spark, args.outcomes, OUTCOME_COLUMNS))
+    outcomes = args.outcomes and _with_input_file(_delivered(spark, args, args.outcomes, OUTCOME_COLUMNS))
     changed = current_state.update_current_crimes(
-        store, args.street and _street(spark, args.street), outcomes or None)
+        store, args.street and _street(spark, args, args.street), outcomes or None)
     print(f"months written: {', '.join(changed) or 'none'}")
 
 
 def run_update_outcome_files(spark, args):
     """Replace the stored events of every file that is newly delivered."""
-    rows = _with_input_file(read_csv(spark, args.input, OUTCOME_COLUMNS))
+    rows = _with_input_file(_delivered(spark, args, args.input, OUTCOME_COLUMNS))
     changed = current_state.update_outcome_events(
         current_state.events_store(spark, args.store),
         rows.withColumn("delivered_at", F.lit(args.delivered_at)))
@@ -285,8 +313,8 @@ def run_current_crime_outcomes(spark, args):
 
 def run_searches_by_area(spark, args):
     """Searches and crimes per area, as CSV."""
-    centres = places.area_centres(_street(spark, args.street), _profile(spark, args.profile))
-    write_csv(places.searches_and_crimes_by_area(_searches(spark, args), centres), args.output, mode=args.mode)
+    centres = places.area_centres(_street(spark, args, args.street, PLACE_FIELDS), _profile(spark, args.profile))
+    write_csv(places.searches_and_crimes_by_area(_searches(spark, args, ["latitude", "longitude"]), centres), args.output, mode=args.mode)
 
 
 REPORTS = {
@@ -363,7 +391,7 @@ def run_stream_load_delivery(spark, args):
 
 
 def run_incremental_crime_report(spark, args):
-    street_rows = _street(spark, args.input)
+    street_rows = _street(spark, args, args.input)
     profile = _profile(spark, args.profile)
     incremental.run_incremental(spark, street_rows, profile, args.output,
                                 max_months=args.max_months, rerun=args.rerun or None)
@@ -386,9 +414,9 @@ def _parser() -> argparse.ArgumentParser:
         return p
 
     job("area-profile", run_area_profile, "classes", "lookup")
-    job("street-enriched", _enrichment(street.street_enriched), "street", "profile")
-    job("street-enriched-geo", _enrichment(street.street_enriched_geo), "street", "profile")
-    job("ml-dataset", _enrichment(street.ml_dataset), "street", "profile")
+    job("street-enriched", _enrichment(street.street_enriched, STREET_ENRICHED_COLUMNS), "street", "profile")
+    job("street-enriched-geo", _enrichment(street.street_enriched_geo, STREET_ENRICHED_GEO_COLUMNS), "street", "profile")
+    job("ml-dataset", _enrichment(street.ml_dataset, ML_DATASET_COLUMNS), "street", "profile")
     job("crime-by-area", run_crime_by_area, "input")
     job("stop-search-extract", run_stop_search_extract, "input")
     job("strip-header", run_strip_header, "input")
@@ -419,7 +447,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--feed-table", action="store_true",
                        help="input is a Parquet table of (path, line_no, line)")
         p.add_argument("--quarantine", default=None,
-                       help="folder for malformed lines, with the reason (Parquet)")
+                       help="folder for malformed lines, with the reason (Parquet); "
+                            "default: the output's name with -quarantine")
     p = job("merge-latest-crimes", run_merge_latest_crimes, "input")
     p.add_argument("--current", default=None, help="current crimes table (Parquet)")
     job("department-outcomes", run_department_outcomes, "input", "crimes")
@@ -459,4 +488,10 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"patrolstat {args.job}", master=args.master,
                           shuffle_partitions=args.shuffle_partitions)
+    args.read_files = []
     args.run(spark, args)
+    for path, counts in args.read_files:
+        found = counts.get
+        if found["dropped"]:
+            print(f"{path}: dropped {found['dropped']} of {found['read']} lines that lack a field",
+                  file=sys.stderr)

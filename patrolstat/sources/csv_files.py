@@ -7,9 +7,13 @@ fixed schema; nothing is inferred. Blank fields come back as ''.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from patrolstat.functions.csvline import split_csv_line
 from patrolstat.functions.text import clean_text
 from patrolstat.schemas import text_schema
 
@@ -30,14 +34,20 @@ def _reader(spark: SparkSession, header: bool, recursive: bool):
 
 def read_csv(spark: SparkSession, path: str | list[str], columns: list[str],
              header: bool = True, recursive: bool = True,
-             missing_ok: bool = False, drop_malformed: bool = True) -> DataFrame:
+             missing_ok: bool = False, drop_malformed: bool = True,
+             needed: Sequence[str] | None = None, counts: Observation | None = None) -> DataFrame:
     """Read a file, a folder or a tree of folders of CSV files.
 
     ``header`` skips the first line of every file (not only the first
     file). ``recursive`` finds files at any folder depth. A missing path
-    raises unless ``missing_ok``, in which case the result is empty. With
-    ``drop_malformed`` a line with a missing or an extra field is dropped
-    rather than read with nulls. Blanks are returned as ''.
+    raises unless ``missing_ok``, in which case the result is empty. Blanks
+    are returned as ''.
+
+    With ``drop_malformed`` a line with a missing or an extra field is
+    dropped. A job that reads some columns only names them in ``needed``:
+    then a line goes only if it ends before one of those, and fields that it
+    lacks are blank. ``counts`` tells, once the rows have been used, how many
+    lines were ``read`` and ``dropped``.
     """
     schema = text_schema(columns)
     if drop_malformed:
@@ -55,6 +65,11 @@ def read_csv(spark: SparkSession, path: str | list[str], columns: list[str],
         # The filter also names a data column: Spark rejects queries whose
         # only column is the corrupt-record one (e.g. a plain count).
         well_formed = df[_CORRUPT].isNull() & (df[columns[0]].isNull() | df[columns[0]].isNotNull())
+        if needed is not None:
+            last = max(map(columns.index, needed), default=-1)
+            well_formed |= F.coalesce(F.size(split_csv_line(_CORRUPT)), F.lit(0)) > last
+        if counts is not None:
+            df = df.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(~well_formed).alias("dropped"))
         df = df.where(well_formed).drop(_CORRUPT)
     return clean_text(df)
 

@@ -10,17 +10,21 @@ the classpath can take the place of JSON files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
 def write_documents(documents: DataFrame, target: str, mode: str = "append",
-                    fmt: str = "json", options: dict[str, str] | None = None) -> None:
-    """Store one document per row. Blank text fields hold '' and are kept;
-    list order inside a document is preserved."""
-    (documents.write.mode(mode).format(fmt)
+                    fmt: str = "json", options: dict[str, str] | None = None) -> int:
+    """Store one document per row and return how many were written. Blank
+    text fields hold '' and are kept; list order inside a document is
+    preserved. Documents are counted while they are written."""
+    counts = Observation()
+    (documents.observe(counts, F.count(F.lit(1)).alias("written")).write.mode(mode).format(fmt)
         .options(**(options or {})).save(target))
+    return counts.get["written"]
 
 
 def read_documents(spark: SparkSession, target: str, schema: StructType,

@@ -236,3 +236,28 @@ def test_searches_by_area_job(spark, search_tree, tmp_path):
     main(["searches-by-area", "--input", search_tree, "--street", street, "--profile", profile, "--output", out])
     rows = {tuple(r) for r in read_csv(spark, out, ["area", "a", "b", "c", "searches", "crimes"], header=False).collect()}
     assert rows == {("L1", "A", "a", "a1", "6", "1"), ("L2", "B", "b", "b1", "0", "1")}
+
+
+def test_lines_go_only_for_a_field_that_is_read(spark, tmp_path, capsys):
+    fields = _crime("c1", "2016-01", "Local resolution").split(",")
+    # Made up: lines cut off before the outcome, after it, and one too long.
+    _write(str(tmp_path / "street" / "2016-01" / "2016-01-testshire-street.csv"), [
+        STREET_HEADER, ",".join(fields), ",".join(fields[:10]), ",".join(fields[:11]),
+        ",".join([*fields, "more"]), '"a,b",2016-01'])
+    out = str(tmp_path / "counts")
+    main(["street-outcome-counts", "--input", str(tmp_path / "street"), "--output", out])
+    rows = read_csv(spark, out, ["outcome", "n"], header=False).collect()
+    assert [tuple(r) for r in rows] == [("Local resolution", "3")]
+    assert "dropped 2 of 5 lines" in capsys.readouterr().err
+
+
+def test_deliveries_set_malformed_lines_aside_by_default(spark, tmp_path, capsys):
+    folder = tmp_path / "delivery" / "stop-and-search" / "2016-01"
+    _write(str(folder / "2016-01-testshire-stop-and-search.csv"),
+           [SEARCH_HEADER, _search("2016-06-02", "Male", "W"), "cut,off"])
+    out = str(tmp_path / "report")
+    main(["delivery-searches-by-ethnicity", "--input", str(tmp_path / "delivery"), "--output", out])
+    assert [(r.line_no, r.fields) for r in spark.read.parquet(f"{out}-quarantine").collect()] == [(3, 2)]
+    collection = str(tmp_path / "collection")
+    main(["ethnicity-documents", "--input", str(folder), "--collection", collection])
+    assert "1 documents written" in capsys.readouterr().out

@@ -20,7 +20,7 @@ def test_json_lines_keep_blanks_and_order(spark, tmp_path):
     searches = spark.createDataFrame(rows, text_schema(STOP_SEARCH_COLUMNS))
     docs = ethnicity_documents(searches_by_ethnicity(searches))
     target = str(tmp_path / "collection")
-    write_documents(docs, target)
+    assert write_documents(docs, target) == 1
     lines = [json.loads(line) for f in glob.glob(f"{target}/*.json") for line in open(f)]
     assert lines == [{"ethnicity": "", "age": "", "reports": [
         {"obj_of_search": "", "outcome": "B", "outcome_linked": "", "freq": 5},
@@ -28,6 +28,7 @@ def test_json_lines_keep_blanks_and_order(spark, tmp_path):
         {"obj_of_search": "", "outcome": "", "outcome_linked": "", "freq": 1}]}]
     write_documents(docs, target)
     assert read_documents(spark, target, ETHNICITY_DOCUMENT_SCHEMA).count() == 2
+    assert write_documents(docs.where("false"), target) == 0
     write_documents(docs, target, mode="overwrite")
     back = read_documents(spark, target, ETHNICITY_DOCUMENT_SCHEMA)
     assert spark_rows(back) == spark_rows(docs)
