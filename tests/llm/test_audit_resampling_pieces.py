@@ -133,17 +133,23 @@ def test_pieces_equal_the_library(spark, data_root, folder):
     docs, _, _ = tables(spark, data_root, folder)
     model = piece_encoding.model_file()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    got = piece_encoding.decoded_pieces(piece_encoding.encoded_pieces(frame(spark, docs), model), model)
-    want = Counter()
+    encoded = piece_encoding.encoded_pieces(frame(spark, docs), model)
+    want, texts, digests = Counter(), Counter(), Counter()
     for doc_id, text, _ in docs:
         ids = library.encode(text or "")
-        want[doc_id, tuple(ids), library.decode(ids)] += 1
-    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in got.collect()) == want
+        want[doc_id, tuple(ids)] += 1
+        texts[doc_id, library.decode(ids)] += 1
+        digests[doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest()
+                                    for x in (",".join(map(str, ids)), library.decode(ids)))] += 1
+    assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == want
+    assert Counter(map(tuple, piece_encoding.decoded_pieces(encoded, model).collect())) == texts
+    assert Counter(map(tuple, piece_encoding.piece_digests(frame(spark, docs), model).collect())) == digests
     assert piece_encoding.encoded_pieces(frame(spark, []), model).count() == 0
 
 
 def test_short_and_long_segments_merge_alike():
     encoder = piece_encoding.piece_encoder(piece_encoding.model_file())
+    assert encoder.merged("▁a") == encoder.merged_together(["▁a"])[0] != b""
     segments = ["▁the", "▁", "▁▁▁▁▁", "▁internationalisation.", "x", "12中é", "▁aaaaaaaaaaaaaaaaa", "\n\n"]
     assert encoder.merged_together(segments) == [encoder.merged(s) for s in segments]
     assert encoder.merged_together([]) == []
