@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.text import blank_to_empty, clean_text, file_month, not_blank
 from patrolstat.operators.joins import prepare_small_side
-from patrolstat.plans.outcomes import DELIVERED_COLUMNS, MONTH_PATTERN, refreshed_outcomes
+from patrolstat.plans.outcomes import DELIVERED_COLUMNS, MONTH_PATTERN
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
 from patrolstat.session import new_shared_folder
 from patrolstat.sources.stored_table import StoredTable, written
@@ -110,26 +110,36 @@ def events_store(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, OUTCOME_EVENTS_SCHEMA, "file_month")
 
 
-def update_outcome_events(store: StoredTable, deliveries: DataFrame) -> list[str]:
-    """Replace the stored events of every file that ``deliveries`` has a
-    newer delivery of; returns the partitions that were written."""
+def replace_delivered_files(store: StoredTable, incoming: DataFrame) -> list[str]:
+    """Replace the stored rows of every file that ``incoming`` has a newer
+    delivery of; returns the partitions that were written.
+
+    Both hold source_file and delivered_at, and the table is stored by file
+    month. Deliveries that are stored already, or older, change nothing.
+    """
     store.finish_changes()
     stored = store.rows()
     time = F.max("delivered_at").alias("newest")
     held = stored.groupBy("source_file").agg(time).withColumnRenamed("newest", "held")
-    incoming = clean_text(deliveries.select(*DELIVERED_COLUMNS))
-    newer = (incoming.groupBy("source_file").agg(time).join(held, "source_file", "left")
-             .where(F.col("held").isNull() | (F.col("newest") > F.col("held"))))
+    newest = incoming.groupBy("source_file").agg(time).join(held, "source_file", "left")
+    newer = written(newest.where(F.col("held").isNull() | (F.col("newest") > F.col("held")))
+                    .select("source_file", F.col("newest").alias("delivered_at"),
+                            _month_folder("source_file").alias(store.partition)), "newer-files")
     # At most one row per month.
-    changed = sorted(r.m for r in newer.select(_month_folder("source_file").alias("m")).distinct().collect())
+    changed = sorted(r[0] for r in newer.select(store.partition).distinct().collect())
     if changed:
-        month = _month_folder("source_file")
-        rows = refreshed_outcomes(incoming.where(month.isin(changed)),
-                                  stored.where(F.col("file_month").isin(changed)))
-        store.replace_partitions(rows.withColumn("file_month", month))
+        files = prepare_small_side(newer)
+        kept = stored.where(F.col(store.partition).isin(changed)).join(files, "source_file", "left_anti")
+        rows = incoming.join(files, ["source_file", "delivered_at"]).distinct()
+        store.replace_partitions(kept.unionByName(rows))
     return changed
 
 
+def update_outcome_events(store: StoredTable, deliveries: DataFrame) -> list[str]:
+    """Bring delivered outcome files into the table of ``events_store``."""
+    return replace_delivered_files(store, clean_text(deliveries.select(*DELIVERED_COLUMNS)))
+
+
 def crime_outcome_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the street crimes, bring in the published outcomes and read
     every crime's current outcome."""

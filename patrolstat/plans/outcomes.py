@@ -41,7 +41,7 @@ def refreshed_outcomes(deliveries: DataFrame, stored: DataFrame | None = None) -
     return rows.join(newest, ["source_file", "delivered_at"]).select(*DELIVERED_COLUMNS).distinct()
 
 
-def _month_number(month: Column) -> Column:
+def month_number(month: Column) -> Column:
     """Months since year 0 of a yyyy-MM text; null for any other text."""
     return F.when(month.rlike(MONTH_PATTERN), F.substring(month, 1, 4).try_cast("int") * 12
                   + F.substring(month, 6, 2).try_cast("int"))
@@ -52,8 +52,8 @@ def outcome_late_audit(outcomes: DataFrame, refreshed: DataFrame, crimes: DataFr
     months after the crime's first month, and those that lack a month."""
     events = clean_text(outcomes.select(*EVENT_COLUMNS).union(refreshed.select(*EVENT_COLUMNS))).distinct()
     first = (crimes.where(not_blank("crime_id")).groupBy("crime_id")
-                   .agg(F.min(_month_number(F.col("month"))).alias("crime_month")))
-    age = _month_number(file_month("source_file")) - F.col("crime_month")
+                   .agg(F.min(month_number(F.col("month"))).alias("crime_month")))
+    age = month_number(file_month("source_file")) - F.col("crime_month")
     return (events.join(first, "crime_id", "left")
                   .groupBy(force_from_source_file("source_file", "-outcomes.csv").alias("force"))
                   .agg(F.count(F.lit(1)).alias("events"),
