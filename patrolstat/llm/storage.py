@@ -7,15 +7,42 @@ when an executor is lost, write it once as Parquet and read it back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patrolstat.session import checkpoint_root
 
 
+_noted: list[list[str]] = []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name below the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
+    for folders in _noted:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def noted_folders(folders: list[str]) -> Iterator[None]:
+    """Add the names of all folders made within the block to ``folders``."""
+    _noted.append(folders)
+    try:
+        yield
+    finally:
+        _noted.remove(folders)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete intermediate tables noted by ``noted_folders`` and forget
+    them. Nothing that is still to be computed may read them."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while folders:
+        path = paths(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 _PART_BYTES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-# Letters and digits; every byte of a non-ASCII character counts as a letter.
+# Letters and digits; every byte of a non-ASCII character counts as a letter,
+# so ``spaced_words`` must have made other characters spaces.
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -37,6 +38,21 @@ def text_parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = end
 
 
+# Non-ASCII characters that are no letters, digits or marks, and characters of
+# scripts that put no spaces between words.
+_NO_WORD = r"[^\x00-\x7F\p{L}\p{N}\p{M}]+"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """``texts`` in lower case, with spaces for non-ASCII punctuation and
+    around every character of scripts without spaces: each counts as a word."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _NO_WORD, " ")
+    if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})", r" \1 ")
+    return texts
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes, each text followed by a space, and where each one
     starts, with the total length at the end."""

@@ -203,6 +203,26 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_other_scripts_match_all_pairs(spark):
+    # Made up: curly quotes, long dashes, full-width marks, texts without spaces.
+    words = prose(8, 120).split()
+    han = "".join(chr(0x4E00 + k * 37 % 900) for k in range(200))
+    kana = "".join(chr(0x3042 + k * 11 % 80) for k in range(150))
+    rows = [(1, " ".join(words), "a"), (2, " ".join(f"“{w}”" for w in words), "a"), (3, "—".join(words), "a"),
+            (4, "，".join(words[:110]), "a"), (5, han, "a"), (6, f"{han[:80]}新{han[81:]}", "a"), (7, han[:90], "a"),
+            (8, kana, "a"), (9, f"{kana}。{kana[:9]}", "a"), (10, "é".join(words), "a")]
+
+    def shingles(text):
+        split = "".join(f" {c} " if c > "\u3040" and c.isalpha() else c if c.isalnum() else " " for c in text).split()
+        return {tuple(split[k:k + 5]) for k in range(max(1, len(split) - 4))}
+
+    sets = [shingles(text) for _, text, _ in rows]
+    links = {i: sum(a is not b and 5 * len(a & b) >= 4 * len(a | b) for b in sets) for (i, _, _), a in zip(rows, sets)}
+    assert links[1] == 3 and links[5] == 1 and links[8] == 1 and links[10] == 0
+    found = near_copies.near_copy_classes(documents(spark, rows)).collect()
+    assert {r.doc_id: r.n_links for r in found} == links
+
+
 def test_quality_counts_and_outliers(spark):
     # Made-up junk: every word ends in symbols.
     rows = [(100 + k, prose(300 + k, 120 + k), "a") for k in range(60)]
