@@ -75,8 +75,9 @@ def crimes_by_classification(enriched: DataFrame) -> DataFrame:
                          F.count_distinct("lsoa_code").alias("areas")))
 
 
-def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
-    """Crimes that enrichment drops, counted by reason.
+def unmatched_areas(crimes: DataFrame, profile: DataFrame) -> DataFrame:
+    """Areas (lsoa_code, lsoa_name) whose crimes enrichment drops, with the
+    number of crimes and the reason.
 
     Crimes are first counted per (lsoa_code, lsoa_name) with a partial
     aggregate, so the joins against the profile see one row per distinct
@@ -92,9 +93,14 @@ def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
                .when(F.col("_matched").isNotNull(), F.lit(None))
                .when(F.col("_known").isNotNull(), "name_mismatch")
                .otherwise("unknown_code"))
-    return (flagged.select(reason.alias("reason"), "crimes")
-                   .where(F.col("reason").isNotNull())
-                   .groupBy("reason").agg(F.sum("crimes").cast("bigint").alias("crimes")))
+    return (flagged.select("lsoa_code", "lsoa_name", "crimes", reason.alias("reason"))
+                   .where(F.col("reason").isNotNull()))
+
+
+def unmatched_crimes_audit(crimes: DataFrame, profile: DataFrame) -> DataFrame:
+    """Crimes that enrichment drops, counted by reason."""
+    return (unmatched_areas(crimes, profile).groupBy("reason")
+            .agg(F.sum("crimes").cast("bigint").alias("crimes")))
 
 
 def street_outcome_counts(crimes: DataFrame) -> DataFrame:
