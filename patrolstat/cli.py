@@ -22,6 +22,8 @@ Jobs:
   street-outcomes-by-force  street files -> one CSV folder per force
   department-outcomes    stop-and-search files + street files -> CSV of how both end
   outcome-classifier     ML dataset CSV -> summary CSV, model, rules text
+  classifier-by-year     ML dataset CSV -> how each year's tree does on the next year,
+                         with its rules as text
   score-crimes           ML dataset CSV + saved model -> rows with predictions
   area-documents         enriched CSV -> area collection (JSON lines)
   ethnicity-documents    stop-and-search files -> ethnicity collection
@@ -55,7 +57,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.plans import (
-    classifier, crimes, current_state, documents, incremental, places, searches, street,
+    classifier, crimes, current_state, documents, incremental, later_years, places, searches,
+    street,
 )
 from patrolstat.plans.delivery import delivery_crime_documents, delivery_searches_by_ethnicity
 from patrolstat.plans.quality import STREET_TABLE_COLUMNS
@@ -202,6 +205,13 @@ def run_outcome_classifier(spark, args):
     classifier.export_model(trained, args.model, args.rules)
 
 
+def run_classifier_by_year(spark, args):
+    ml = read_csv(spark, args.input, ML_DATASET_COLUMNS, header=False)
+    summary, rules = later_years.later_year_errors(ml, seed=args.seed)
+    write_csv(summary, args.output, mode=args.mode, single_file=True, header=True)
+    rules.write.mode(args.mode).partitionBy("train_year").text(args.rules)
+
+
 def run_score_crimes(spark, args):
     ml = read_csv(spark, args.input, ML_DATASET_COLUMNS, header=False)
     write_csv(classifier.score_crimes(args.model, ml), args.output, mode=args.mode)
@@ -432,6 +442,8 @@ def _parser() -> argparse.ArgumentParser:
     job("street-outcomes-by-force", run_street_outcomes_by_force, "input")
     p = job("outcome-classifier", run_outcome_classifier, "input", "model", "rules")
     p.add_argument("--seed", type=int, default=classifier.DEFAULT_SEED)
+    p = job("classifier-by-year", run_classifier_by_year, "input", "rules")
+    p.add_argument("--seed", type=int, default=classifier.DEFAULT_SEED)
     job("score-crimes", run_score_crimes, "input", "model")
     for name, run in [("area-documents", run_area_documents),
                       ("ethnicity-documents", run_ethnicity_documents),

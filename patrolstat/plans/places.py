@@ -1,4 +1,5 @@
-"""Stop-and-searches by place: the neighbourhoods they happened in."""
+"""Stop-and-searches by place: the neighbourhoods they happened in, and the
+places where they cluster."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.text import clean_text, not_blank
+from patrolstat.operators.density import dense_clusters
 from patrolstat.operators.joins import prepare_small_side
 from patrolstat.operators.nearby import EARTH_KM, nearest_within, with_degrees
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile
@@ -14,6 +16,9 @@ from patrolstat.sources.tables import read_table
 
 # A search further than this from every area's centre belongs to none.
 AREA_REACH_KM = 5.0
+# A hotspot's searches have this many others, themselves included, this near.
+HOTSPOT_KM, HOTSPOT_SEARCHES = 0.5, 10
+NOTHING_FOUND = "Nothing found - no further action"
 
 
 def area_centres(crimes: DataFrame, profile: DataFrame) -> DataFrame:
@@ -57,6 +62,26 @@ def searches_and_crimes_by_area(searches: DataFrame, centres: DataFrame) -> Data
         "lsoa_code", *CLASS_LEVELS, "searches", "crimes")
 
 
+def search_hotspots(searches: DataFrame) -> DataFrame:
+    """Places where searches cluster, whatever the area borders: where each
+    hotspot begins in the south, its dense searches, all its searches and
+    how many of those found something."""
+    found = not_blank("outcome") & (F.col("outcome") != NOTHING_FOUND)
+    points = (with_degrees(searches).where("lat IS NOT NULL").groupBy("lat", "lon")
+              .agg(F.count(F.lit(1)).alias("members"), F.count_if(found).alias("found")))
+    clusters = dense_clusters(points, HOTSPOT_KM, HOTSPOT_SEARCHES).where("cluster IS NOT NULL")
+    return (clusters.join(points.select("lat", "lon", "found"), ["lat", "lon"])
+            .groupBy("cluster").agg(
+                F.sum(F.when(F.col("is_dense"), F.col("members")).otherwise(0)).alias("dense_searches"),
+                F.sum("members").alias("searches"), F.sum("found").alias("found"))
+            .select(F.col("cluster.lat").alias("latitude"), F.col("cluster.lon").alias("longitude"),
+                    "dense_searches", "searches", "found"))
+
+
+def search_hotspots_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_hotspots(read_table(spark, tables_dir, "stop_searches"))
+
+
 def searches_and_crimes_by_area_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile = area_profile(read_table(spark, tables_dir, "area_classes"),
                            read_table(spark, tables_dir, "postcode_areas"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from patrolstat.operators.density import dense_clusters
 from patrolstat.operators.nearby import EARTH_KM, nearest_within
 from patrolstat.plans import places
+from patrolstat.sources.tables import read_table
 from tests.oracle import assert_same, duck, spark_rows
 
 
@@ -51,3 +55,50 @@ def test_unusable_coordinates_belong_to_no_area(spark):
     texts = [(None, "1"), ("", ""), ("NaN", "0"), ("1e1", "0"), ("91", "0"), ("0", "181"), (" 0", "0"), ("0.", "-.0")]
     rows = places.with_degrees(spark.createDataFrame(texts, "latitude string, longitude string"))
     assert spark_rows(rows.select("lat", "lon")) == {(None, None): 7, (0.0, 0.0): 1}
+
+
+def plain_clusters(points, reach, least):
+    """Every pair compared: (cluster, is_dense) per place."""
+    near = {p: [q for q in points if km(p, q) <= reach] for p in points}
+    dense = {p for p in points if sum(points[q] for q in near[p]) >= least}
+    name = {}
+    for p in sorted(dense):
+        new = [] if p in name else [p]
+        while new:
+            q = new.pop()
+            if q not in name:
+                name[q] = p
+                new += [r for r in near[q] if r in dense]
+    for p in points.keys() - dense:
+        if close := [(km(p, q), name[q]) for q in near[p] if q in dense]:
+            name[p] = min(close)[1]
+    return {(*p, n, p in dense, name.get(p)) for p, n in points.items()}
+
+
+@pytest.mark.parametrize("reach", [0.5, 40.0])
+def test_dense_clusters_equal_comparing_all_pairs(spark, reach):
+    random = np.random.default_rng(4)
+    step, points = reach / 111.2, {}
+    for lat, lon in [(51.5, -0.1), (0.0, 0.0), (-60.0, 179.9995), (89.9, 20.0)]:
+        wide = step / math.cos(math.radians(lat))
+        for spread, n in ((0.2, 40), (4.0, 60), (9.0, 40)):
+            for a, b in random.normal(0, spread, (n, 2)).round(2).tolist():
+                place = (round(min(90.0, lat + a * step), 6), round((lon + b * wide + 180) % 360 - 180, 6))
+                points[place] = int(random.integers(1, 4))
+    rows = spark.createDataFrame([(*p, n) for p, n in points.items()], "lat double, lon double, members long")
+    got = {(r.lat, r.lon, r.members, r.is_dense, r.cluster and tuple(r.cluster))
+           for r in dense_clusters(rows, reach, 10).collect()}
+    assert got == plain_clusters(points, reach, 10)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hotspots_equal_comparing_all_searches(spark, data_root, folder):
+    rows = places.with_degrees(read_table(spark, f"{data_root}/{folder}", "stop_searches")).where("lat IS NOT NULL")
+    searches = [(r.lat, r.lon, bool(r.outcome) and r.outcome != places.NOTHING_FOUND) for r in rows.collect()]
+    found, want = Counter(s[:2] for s in searches if s[2]), {}
+    for lat, lon, n, is_dense, name in plain_clusters(Counter(s[:2] for s in searches), 0.5, 10):
+        if name:
+            total = want.setdefault(name, [0, 0, 0])
+            total[:] = total[0] + n * is_dense, total[1] + n, total[2] + found[lat, lon]
+    got = places.search_hotspots_from_tables(spark, f"{data_root}/{folder}").collect()
+    assert {tuple(r) for r in got} == {(*name, *total) for name, total in want.items()}
