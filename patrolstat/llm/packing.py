@@ -27,6 +27,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 _END = np.array([END_ID], "<u4").tobytes()
 _SLOTS_PER_ROW = 65_536
+_SLOTS_PER_TASK = 500_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -125,10 +126,13 @@ def slot_table(spark: SparkSession, plan: list[Slots]) -> DataFrame:
     fields = ", ".join(f"{name} long" for name in Slots._fields)
     ranges = spark.createDataFrame(plan, fields)
     last = F.col("n_slots") - 1
+    # Without a number of its own, Spark would put these few short rows in one
+    # task, which would then write out all slots.
+    tasks = max(1, sum(slots.n_slots for slots in plan) // _SLOTS_PER_TASK)
     block = F.col("block") * _SLOTS_PER_ROW
     return (ranges
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(last / _SLOTS_PER_ROW))))
-            .repartition("length", "first_rank", "block")
+            .repartition(tasks, "length", "first_rank", "block")
             .withColumn("k", F.explode(F.sequence(block, F.least(last, block + _SLOTS_PER_ROW - 1))))
             .select("length", (F.col("first_rank") + F.col("k")).alias("rank"),
                     (F.col("first_sequence") + F.expr("k div per_sequence")).alias("sequence_id"),

@@ -202,7 +202,10 @@ def read_records(ranges: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type",
                                                   "refers_to"]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return ranges.repartition("path", "start").mapInPandas(
+    # Ranges are short rows that stand for much data: with a number given, Spark
+    # does not gather them in one task.
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -91,6 +91,15 @@ def test_slots_hold_all_pieces_without_overlap():
     assert len(used) == len(room)
 
 
+def test_slots_and_archives_are_spread_over_tasks(spark):
+    plan = packing.plan_slots({7: 2_000_000, 11: 1_500_000})
+    slots = packing.slot_table(spark, plan)
+    tasks = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 3_500_000 and len(tasks) > 3 and max(tasks) < 2_000_000
+    ranges = spark.range(3_000).selectExpr("'none' AS path", "id AS start", "array(1L) AS lengths")
+    assert web_archives.read_records(ranges, "none").rdd.getNumPartitions() > 1
+
+
 def test_token_files_read_back_in_order_and_in_part(spark):
     folder = storage.shared_folder(spark)
     token_files.write_token_files(documents(spark, ODD), folder, tokens.tokenizer_json(token_files.TOKENIZER))
