@@ -141,11 +141,11 @@ def update_outcome_events(store: StoredTable, deliveries: DataFrame) -> list[str
 
 
 def crime_outcome_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the street crimes, bring in the published outcomes and read
-    every crime's current outcome."""
+    """Bring the street crimes and published outcomes into a stored table
+    and read every crime's current outcome."""
     store = crimes_store(spark, new_shared_folder(spark, "current-crimes"))
-    update_current_crimes(store, crimes=read_table(spark, tables_dir, "street_crimes"))
-    update_current_crimes(store, outcomes=read_table(spark, tables_dir, "crime_outcomes"))
+    update_current_crimes(store, read_table(spark, tables_dir, "street_crimes"),
+                          read_table(spark, tables_dir, "crime_outcomes"))
     return current_crime_outcomes(store)
 
 

@@ -12,6 +12,7 @@ from patrolstat.operators.joins import prepare_small_side
 from patrolstat.operators.nearby import EARTH_KM, nearest_within, with_degrees
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile
 from patrolstat.schemas import CLASS_LEVELS
+from patrolstat.sources.stored_table import written
 from patrolstat.sources.tables import read_table
 
 # A search further than this from every area's centre belongs to none.
@@ -34,7 +35,7 @@ def area_centres(crimes: DataFrame, profile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("crimes"), F.count("lat").alias("placed"),
         F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
     # An area has one classification, whatever names and regions it has.
-    names = prepare_small_side(profile.select("lsoa_code", "lsoa_name", *CLASS_LEVELS).distinct())
+    names = prepare_small_side(written(profile.select("lsoa_code", "lsoa_name", *CLASS_LEVELS).distinct(), "areas"))
     total = lambda column: F.sum(column) / F.sum("placed")
     return (sums.join(names, ["lsoa_code", "lsoa_name"]).groupBy("lsoa_code", *CLASS_LEVELS)
             .agg(F.sum("crimes").alias("crimes"), F.when(F.sum("placed") > 0, total("lat")).alias("lat"),

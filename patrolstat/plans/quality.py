@@ -70,10 +70,12 @@ def approx_distinct_crimes_by_force_month(crimes: DataFrame) -> DataFrame:
 
 
 def approx_distinct_locations_by_area(crimes: DataFrame) -> DataFrame:
-    """Estimated distinct location texts per lsoa_code."""
+    """Estimated distinct location texts per lsoa_code, a blank one included.
+    The sketch passes over empty texts, so each gets a character before it."""
     return (crimes.where(not_blank("lsoa_code"))
                   .groupBy("lsoa_code")
-                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(blank_to_empty("location"), SKETCH_LOG_SIZE))
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(
+                      F.concat(F.lit("="), blank_to_empty("location")), SKETCH_LOG_SIZE))
                         .cast("double").alias("locations")))
 
 

@@ -9,6 +9,7 @@ from patrolstat.functions.text import clean_text, not_blank
 from patrolstat.operators.joins import prepare_small_side
 from patrolstat.plans.areas import AREA_PROFILE_SQL, area_profile_from_tables
 from patrolstat.schemas import CLASS_LEVELS
+from patrolstat.sources.stored_table import written
 from patrolstat.sources.tables import read_table
 
 
@@ -20,6 +21,7 @@ def area_crime_rate(crimes: DataFrame, profile: DataFrame) -> DataFrame:
     however many rows match. Areas without crimes count as 0 in the mean.
     Crimes are counted before anything but the small profile is joined.
     """
+    profile = written(profile.select("lsoa_code", "lsoa_name", *CLASS_LEVELS), "areas")
     names = prepare_small_side(profile.select("lsoa_code", "lsoa_name").distinct())
     located = crimes.where(not_blank("lsoa_code") & not_blank("lsoa_name"))
     counts = (clean_text(located.select("lsoa_code", "lsoa_name", "month"))

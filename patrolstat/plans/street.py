@@ -23,6 +23,7 @@ from patrolstat.schemas import (
     AREA_KEYS, CLASS_LEVELS, ML_DATASET_COLUMNS, STREET_ENRICHED_COLUMNS,
     STREET_ENRICHED_GEO_COLUMNS,
 )
+from patrolstat.sources.stored_table import written
 from patrolstat.sources.tables import read_table
 
 NO_SUSPECT = "Investigation complete; no suspect identified"
@@ -30,9 +31,10 @@ CRIME_DETAILS = ["crime_type", "outcome"]
 
 
 def enrichment_areas(profile: DataFrame) -> DataFrame:
-    """The profile's join columns, measured and prepared for joining (see
-    ``operators.joins``); reuse it to enrich several batches of crimes."""
-    return prepare_small_side(profile.select(*AREA_KEYS))
+    """The profile's join columns, stored once, measured and prepared for
+    joining (see ``operators.joins``); reuse it to enrich several batches of
+    crimes."""
+    return prepare_small_side(written(profile.select(*AREA_KEYS), "areas"))
 
 
 def enrich_crimes(crimes: DataFrame, profile: DataFrame, columns: list[str],

@@ -9,6 +9,12 @@ from patrolstat.plans import quality
 from tests.oracle import duck
 
 
+def test_an_area_with_only_blank_locations_has_one(spark):
+    rows = spark.createDataFrame([("L1", ""), ("L1", None), ("L2", "a"), ("L2", "")], "lsoa_code string, location string")
+    got = {r.lsoa_code: r.locations for r in quality.approx_distinct_locations_by_area(rows).collect()}
+    assert got == {"L1": pytest.approx(1, abs=0.01), "L2": pytest.approx(2, abs=0.01)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_estimates_close(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
