@@ -33,7 +33,7 @@ def noted_folders(folders: list[str]) -> Iterator[None]:
     try:
         yield
     finally:
-        _noted.remove(folders)
+        _noted.pop()
 
 
 def remove_folders(spark: SparkSession, folders: list[str]) -> None:

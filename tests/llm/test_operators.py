@@ -5,6 +5,7 @@ Python versions."""
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections import Counter
@@ -343,3 +344,21 @@ def test_arguments_are_checked_by_the_whole_schema(spark):
     rows = spark.createDataFrame([(x, schema) for x in cases], "arguments string, schema string")
     found = rows.select("arguments", tool_calls.argument_problems(F.try_parse_json("arguments"), F.try_parse_json("schema")))
     assert {r[0]: r[1] for r in found.collect()} == cases
+
+
+def test_all_pipeline_stages_run_and_clean_up(spark, scratch):
+    import corpus_pipeline
+
+    rows = [(k, prose(500 + k, 60 + 40 * k), "ab"[k % 2]) for k in range(12)]
+    for name, docs in (("full", documents(spark, rows)), ("empty", documents(spark, rows).limit(0))):
+        docs.write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        made = []
+        with storage.noted_folders(made):
+            packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        # The mix takes some documents more than once and leaves others out.
+        found = {r.doc_id for r in packed.collect()}
+        assert found <= {i for i, _, _ in rows} and bool(found) == (name == "full")
+        # Only the stages' own results are left.
+        left = [folder for folder in made if os.path.exists(folder.removeprefix("file:"))]
+        assert len(left) == len(corpus_pipeline.STAGES) < len(made)
