@@ -73,8 +73,11 @@ def update_current_crimes(store: StoredTable, crimes: DataFrame | None = None,
     if crimes is None and outcomes is None:
         return []
     store.finish_changes()
-    incoming = prepare_small_side(written(_incoming(crimes, outcomes), "delivered-crimes"))
-    stored = store.rows()
+    incoming, stored = written(_incoming(crimes, outcomes), "delivered-crimes"), store.rows()
+    if stored.isEmpty():
+        store.replace_partitions(incoming)
+        return sorted(r.since for r in incoming.select("since").distinct().collect())
+    incoming = prepare_small_side(incoming)
     better = lambda part: F.col(f"i.{part}").isNotNull() & (
         F.col(f"s.{part}").isNull() | (F.col(f"i.{part}") > F.col(f"s.{part}")))
     changes = (incoming.alias("i").join(stored.alias("s"), "crime_id", "left")
