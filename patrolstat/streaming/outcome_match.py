@@ -9,7 +9,7 @@ are put on a clock on which each takes one day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,13 +17,16 @@ from patrolstat.functions.text import file_month, not_blank
 from patrolstat.plans.outcomes import MONTH_PATTERN, month_number
 
 REACH_MONTHS = 6
+# What a micro-batch takes of each feed bounds the rows that are new in its state.
+BATCH_BYTES = 256 * 1024 * 1024
 SINK_SCHEMA = "crime_id string, filed string, outcome_month string, outcome_type string"
 
 
-def month_files(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A stream of Parquet files that land in month order, each with the
-    rows of one file month; every micro-batch takes one file."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def month_files(spark: SparkSession, folder: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of Parquet files that land in month order, each with rows of
+    one file month. A micro-batch takes all that have landed, up to about
+    ``batch_bytes``, so that a backlog of small files is caught up at once."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def _dated(rows: DataFrame, month: str, clock: str) -> DataFrame:
@@ -37,24 +40,28 @@ def _dated(rows: DataFrame, month: str, clock: str) -> DataFrame:
 
 def matched_outcomes(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(crime_id, filed, outcome_month, outcome_type) of two streams as given
-    by ``month_files``: a row per outcome of a crime within six months of its
-    first file month, or one with '' where both feeds have passed that time
-    without any.
-
-    Ids of crimes are kept for good, as one may be published again at any
-    time; everything else is forgotten after six months. A repeated outcome
-    row gives a repeated result (see ``read_matches``).
+    by ``month_files``, for every month a crime is filed for: a row per outcome
+    within six months of it, or one with '' where both feeds have passed that
+    time without any. One more row, whose outcome is null, tells that the crime
+    was filed.
+
+    Everything is forgotten after six months. A crime may be published again
+    at any time, and months of one micro-batch come in no order, so it is left
+    to ``read_matches`` to keep what belongs to a crime's first month. A
+    repeated outcome row gives a repeated result.
     """
     filed = (_dated(crimes, "filed", "filed_at").select("crime_id", "filed", "filed_at")
-             .dropDuplicates(["crime_id"]))
+             .dropDuplicates(["crime_id", "filed_at"]))
     events = (_dated(outcomes.where(not_blank("outcome_type")), "outcome_month", "published_at")
               .select(F.col("crime_id").alias("event_id"), "outcome_month", "outcome_type", "published_at"))
     reach = F.expr(f"INTERVAL {REACH_MONTHS} DAYS")
     near = ((F.col("published_at") >= F.col("filed_at") - reach)
             & (F.col("published_at") <= F.col("filed_at") + reach))
-    return filed.join(events, (F.col("crime_id") == F.col("event_id")) & near, "left_outer").select(
+    matches = filed.join(events, (F.col("crime_id") == F.col("event_id")) & near, "left_outer").select(
         "crime_id", "filed", F.coalesce("outcome_month", F.lit("")).alias("outcome_month"),
         F.coalesce("outcome_type", F.lit("")).alias("outcome_type"))
+    none = F.lit(None).cast("string")
+    return matches.union(filed.select("crime_id", "filed", none, none))
 
 
 def start_matching(crimes: DataFrame, outcomes: DataFrame, sink: str, checkpoint: str,
@@ -67,8 +74,11 @@ def start_matching(crimes: DataFrame, outcomes: DataFrame, sink: str, checkpoint
 
 
 def read_matches(spark: SparkSession, sink: str) -> DataFrame:
-    """The matches found so far, each once."""
-    return spark.read.schema(SINK_SCHEMA).parquet(sink).distinct()
+    """The matches found so far of each crime's first file month, each once."""
+    first = F.min("filed").over(Window.partitionBy("crime_id"))
+    return (spark.read.schema(SINK_SCHEMA).parquet(sink).withColumn("first", first)
+            .where((F.col("filed") == F.col("first")) & F.col("outcome_month").isNotNull())
+            .drop("first").distinct())
 
 
 # Reference SQL: the final result over whole tables.
