@@ -142,13 +142,42 @@ def _links_in_buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": keys[leader[linked]], "b": keys[linked]})
 
 
+def _links_within(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) in each bucket (path, part) of ``buckets`` (text_key,
+    path, part)."""
+    return (buckets.join(texts, "text_key").select("text_key", "samples", "path", "part")
+            .repartition("path", "part").sortWithinPartitions("path", "part", "text_key")
+            .mapInPandas(_links_in_buckets, "a string, b string"))
+
+
+def _parts_left(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Parts (text_key, path, part) of crowded buckets (text_key, path, n) in
+    which any two texts of a bucket meet that ``groups`` does not connect yet.
+
+    At least one of the two is outside the bucket's largest group, so only the
+    texts outside it are put beside all others."""
+    placed = stored(crowded.join(groups, "text_key", "left").withColumn("root", F.coalesce("root", "text_key")))
+    sizes = placed.groupBy("path", "root").agg(F.count(F.lit(1)).alias("size"))
+    split = stored(sizes.groupBy("path").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        (F.sum("size") - F.max("size")).alias("others")).filter("others > 0"))
+    rows = placed.join(broadcast_if_small(split), "path")
+    parts, other_parts = (F.ceil(F.col(n) / SMALL_BUCKET) for n in ("n", "others"))
+    part, other_part = (F.pmod(F.xxhash64("text_key"), k) for k in (parts, other_parts))
+    count = lambda k: F.sequence(F.lit(0).cast("long"), k - 1)
+    every = F.transform(count(other_parts), lambda k: part * other_parts + k)
+    beside = F.transform(count(parts), lambda k: k * other_parts + other_part)
+    met = F.when(F.col("root") == F.col("largest"), every).otherwise(F.array_union(every, beside))
+    return rows.select("text_key", "path", F.explode(met).alias("part"))
+
+
 def candidate_links(texts: DataFrame) -> DataFrame:
     """Links (a, b), a before b, that connect the texts of ``texts``
     (text_key, samples; stored) that may be similar.
 
     Buckets that are still large after ``MAX_DEPTH`` splits, as those of very
-    many near copies are, are compared in parts. Each bucket deals its texts
-    anew, so that texts parted in one run meet in others."""
+    many near copies are, are first compared in parts, which connects most of
+    their texts. Those that are still apart are then compared across parts."""
     runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed()).cast("long")))
     level = _split(texts.withColumn("path", runs))
     small = None
@@ -162,12 +191,12 @@ def candidate_links(texts: DataFrame) -> DataFrame:
             "text_key", "path", part.alias("part"))
         small = ready if small is None else small.union(ready)
         large = shared.filter(F.col("n") > SMALL_BUCKET)
-        if last or large.isEmpty():
-            break
-        level = _split(large.join(texts, "text_key").select("text_key", "samples", "path"))
-    return (small.join(texts, "text_key").select("text_key", "samples", "path", "part")
-            .repartition("path", "part").sortWithinPartitions("path", "part", "text_key")
-            .mapInPandas(_links_in_buckets, "a string, b string"))
+        if large.isEmpty():
+            return _links_within(small, texts)
+        if not last:
+            level = _split(large.join(texts, "text_key").select("text_key", "samples", "path"))
+    links = stored(_links_within(small, texts))
+    return links.union(_links_within(_parts_left(large, components(links)), texts))
 
 
 def _are_stars(edges: DataFrame) -> bool:

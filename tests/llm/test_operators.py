@@ -213,6 +213,16 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_crowded_buckets_lose_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_copies, "MAX_DEPTH", 1)
+    monkeypatch.setattr(near_copies, "runs_needed", lambda: 3)
+    rows = [(f"{k:02}", bytes(4 * near_copies.SAMPLES)) for k in range(40)]
+    texts = storage.stored(spark.createDataFrame(rows, "text_key string, samples binary"))
+    groups = near_copies.components(near_copies.candidate_links(texts)).collect()
+    assert {tuple(r) for r in groups} == {(key, "00") for key, _ in rows}
+
+
 def test_near_copies_in_other_scripts_match_all_pairs(spark):
     # Made up: curly quotes, long dashes, full-width marks, texts without spaces.
     words = prose(8, 120).split()
