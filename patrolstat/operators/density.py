@@ -18,47 +18,49 @@ from patrolstat.operators.nearby import EARTH_KM, distance_km
 from patrolstat.sources.stored_table import written
 
 
-class SmallCells:
-    """Cells of which the farthest corners are less than ``km`` apart."""
+class Cells:
+    """Cells of which no side is longer than ``side_km``."""
 
-    def __init__(self, km: float):
-        self._reach = km / EARTH_KM
-        self._bands = math.ceil(math.pi / (0.7 * self._reach))
+    def __init__(self, side_km: float):
+        self._side = side_km / EARTH_KM
+        self._bands = math.ceil(math.pi / self._side)
         self._height = 180 / self._bands
 
     def _band(self, lat: Column) -> Column:
-        return F.least(F.floor((lat + 90) / self._height), F.lit(self._bands - 1))
+        return F.greatest(F.lit(0), F.least(F.floor((lat + 90) / self._height), F.lit(self._bands - 1)))
 
-    def _edges(self, band: Column) -> tuple[Column, Column]:
-        return band * self._height - 90, (band + 1) * self._height - 90
-
-    def _columns(self, band: Column) -> Column:
-        """How many cells a band has, by its longest parallel."""
-        low, high = self._edges(band)
+    def _columns(self, band: Column) -> tuple[Column, Column]:
+        """How many cells a band has, by its longest parallel, and its
+        farthest latitude from the equator."""
+        low, high = band * self._height - 90, (band + 1) * self._height - 90
         nearest = F.when((low < 0) & (high > 0), F.lit(0.0)).otherwise(F.least(F.abs(low), F.abs(high)))
-        return F.ceil(2 * math.pi * F.cos(F.radians(nearest)) / (0.7 * self._reach)) + 1
+        columns = F.ceil(2 * math.pi * F.cos(F.radians(nearest)) / self._side) + 1
+        return columns, F.greatest(F.abs(low), F.abs(high))
+
+    @staticmethod
+    def _number(band: Column, column: Column) -> Column:
+        return F.shiftleft(band.cast("long"), 32) + column.cast("long")
 
     def cell(self, lat: Column, lon: Column) -> Column:
         band = self._band(lat)
-        columns = self._columns(band)
-        return F.struct(band.alias("band"), F.pmod(F.floor((lon + 180) / 360 * columns), columns).alias("column"))
+        columns, _ = self._columns(band)
+        return self._number(band, F.pmod(F.floor((lon + 180) / 360 * columns), columns))
+
+    def cells_around(self, lat: Column, lon: Column, km: float) -> Column:
+        """All cells with places that may be within ``km`` of (lat, lon)."""
+        reach = km / EARTH_KM
 
-    def cells_around(self, lat: Column, lon: Column) -> Column:
-        """All cells with places that may be near (lat, lon)."""
         def row(band: Column) -> Column:
-            columns = self._columns(band)
-            low, high = self._edges(band)
-            farthest = F.least(F.lit(90.0), F.greatest(F.abs(lat), F.abs(low), F.abs(high)))
-            share = math.sin(self._reach / 2) / F.greatest(F.cos(F.radians(farthest)), F.lit(1e-12))
+            columns, edge = self._columns(band)
+            farthest = F.least(F.lit(90.0), F.greatest(F.abs(lat), edge))
+            share = math.sin(reach / 2) / F.greatest(F.cos(F.radians(farthest)), F.lit(1e-12))
             turn = F.when(share < 1, F.degrees(2 * F.asin(F.least(share, F.lit(1.0))))).otherwise(180.0) * 1.001
             at = lambda degrees: F.floor((degrees + 180) / 360 * columns)
             last = F.least(at(lon + turn), at(lon - turn) + columns - 1)
-            return F.transform(F.sequence(at(lon - turn), last), lambda k: F.struct(
-                band.alias("band"), F.pmod(k, columns).alias("column")))
+            return F.transform(F.sequence(at(lon - turn), last), lambda k: self._number(band, F.pmod(k, columns)))
 
-        bands = F.filter(F.array(*[self._band(lat) + F.lit(k) for k in (-2, -1, 0, 1, 2)]),
-                         lambda band: (band >= 0) & (band < self._bands))
-        return F.flatten(F.transform(bands, row))
+        up = math.degrees(reach) * 1.001
+        return F.flatten(F.transform(F.sequence(self._band(lat - up), self._band(lat + up)), row))
 
 
 def _outline(dense: DataFrame) -> DataFrame:
@@ -78,27 +80,32 @@ def dense_clusters(places: DataFrame, km: float, least: int) -> DataFrame:
     named by its dense place with the smallest (lat, lon). Other places join
     the cluster of the nearest dense one near them.
     """
-    grid = SmallCells(km)
-    own = grid.cell(F.col("lat"), F.col("lon"))
+    # The farthest corners of a cell are less than km apart.
+    own = Cells(0.7 * km).cell(F.col("lat"), F.col("lon"))
     places = written(places.select("lat", "lon", "members", own.alias("cell")), "places")
     full = places.groupBy("cell").agg((F.sum("members") >= least).alias("is_full"))
     places = written(places.join(full, "cell"), "places")
-    around = grid.cells_around(F.col("lat"), F.col("lon"))
+    # Pairs of near places meet in wider tiles, as few of these are around a place.
+    tiles = Cells(2 * km)
+    tile = tiles.cell(F.col("lat"), F.col("lon")).alias("tile")
+    around = F.explode(tiles.cells_around(F.col("lat"), F.col("lon"), km)).alias("tile")
     apart = distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    # Most pairs of a tile are told apart by their latitudes.
+    is_near = (F.abs(F.col("lat") - F.col("other_lat")) <= math.degrees(km / EARTH_KM) * 1.001) & (apart <= km)
 
-    def others(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("cell", F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), *columns)
+    def others(rows: DataFrame, *columns: str | Column) -> DataFrame:
+        return rows.select(tile, F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), *columns)
 
-    thin = places.where(~F.col("is_full")).select("lat", "lon", F.explode(around).alias("cell"))
-    reached = (thin.join(others(places, "members"), "cell").where(apart <= km)
+    thin = places.where(~F.col("is_full")).select("lat", "lon", around)
+    reached = (thin.join(others(places, "members"), "tile").where(is_near)
                .groupBy("lat", "lon").agg((F.sum("members") >= least).alias("is_dense")))
     places = written(places.join(reached, ["lat", "lon"], "left").withColumn(
         "is_dense", F.col("is_full") | F.coalesce("is_dense", F.lit(False))).drop("is_full"), "places")
     dense = places.where("is_dense")
     outline = written(_outline(dense), "outlines")
-    seen = outline.select("lat", "lon", F.col("cell").alias("node"), F.explode(around).alias("cell"))
-    edges = (seen.where(F.col("node") < F.col("cell")).join(others(outline), "cell").where(apart <= km)
-             .select("node", F.col("cell").alias("other")))
+    seen = outline.select("lat", "lon", F.col("cell").alias("node"), around)
+    edges = (seen.join(others(outline, F.col("cell").alias("other")), "tile")
+             .where((F.col("node") < F.col("other")) & is_near).select("node", "other"))
     groups = connected_groups(edges).withColumnRenamed("node", "cell")
     named = dense.join(groups, "cell", "left").withColumn("group", F.coalesce("group", "cell"))
     names = named.groupBy("group").agg(F.min(F.struct("lat", "lon")).alias("cluster"))
@@ -107,8 +114,8 @@ def dense_clusters(places: DataFrame, km: float, least: int) -> DataFrame:
     near = written(outline.join(cells, "cell").union(
         dense.select("cell", "lat", "lon").join(cells, "cell").join(full.where("NOT is_full"), "cell").drop("is_full")
     ).distinct(), "dense-places")
-    loose = (places.where("NOT is_dense").select("lat", "lon", F.explode(around).alias("cell"))
-             .join(others(near, "cluster"), "cell").where(apart <= km)
+    loose = (places.where("NOT is_dense").select("lat", "lon", around)
+             .join(others(near, "cluster"), "tile").where(is_near)
              .groupBy("lat", "lon").agg(F.min(F.struct(apart.alias("km"), "cluster")).alias("best"))
              .select("lat", "lon", F.col("best.cluster").alias("joined")))
     return (places.join(cells, "cell", "left").join(loose, ["lat", "lon"], "left").select(

@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from patrolstat.operators.density import dense_clusters
+from patrolstat.operators.density import Cells, dense_clusters
 from patrolstat.operators.nearby import EARTH_KM, nearest_within
 from patrolstat.plans import places
 from patrolstat.sources.tables import read_table
@@ -102,3 +103,12 @@ def test_hotspots_equal_comparing_all_searches(spark, data_root, folder):
             total[:] = total[0] + n * is_dense, total[1] + n, total[2] + found[lat, lon]
     got = places.search_hotspots_from_tables(spark, f"{data_root}/{folder}").collect()
     assert {tuple(r) for r in got} == {(*name, *total) for name, total in want.items()}
+
+
+def test_few_tiles_lie_around_a_place(spark):
+    tiles = Cells(1.0)
+    places = spark.range(2_000).select((F.rand(1) * 160 - 80).alias("lat"), (F.rand(2) * 360 - 180).alias("lon"))
+    around = places.select(tiles.cell(F.col("lat"), F.col("lon")).alias("own"),
+                           tiles.cells_around(F.col("lat"), F.col("lon"), 0.5).alias("near"))
+    row = around.agg(F.avg(F.size("near")).alias("n"), F.bool_and(F.array_contains("near", F.col("own"))).alias("in")).first()
+    assert row["in"] and row.n < 5
