@@ -201,3 +201,22 @@ def test_classifier_without_rows(spark):
     trained = classifier.train_classifier(spark.createDataFrame([], text_schema(ML_DATASET_COLUMNS)))
     assert [tuple(r) for r in classifier.classifier_summary(trained).collect()] == [(0, 0, None)]
     assert trained.predictions().count() == 0
+
+
+def test_incremental_report_reads_crimes_once_for_all_months(spark, tmp_path):
+    from patrolstat.plans import incremental
+    from patrolstat.schemas import AREA_KEYS
+    profile = spark.createDataFrame([("E1", "Area 1", "s", "g", "u")], ", ".join(f"{c} string" for c in AREA_KEYS))
+    months, reads = [f"2016-{m:02}" for m in range(1, 8)], spark.sparkContext.accumulator(0)
+
+    def counted(file):
+        reads.add(1)
+        return file
+
+    crimes = spark.createDataFrame([("E1", "Area 1", "Theft", "None", f"{m}/{m}-a-street.csv") for m in months],
+                                   "lsoa_code string, lsoa_name string, crime_type string, outcome string, source_file string")
+    crimes = crimes.withColumn("source_file", F.udf(counted)("source_file"))
+    store = str(tmp_path / "store")
+    assert incremental.run_incremental(spark, crimes, profile, store) == months
+    assert reads.value <= 4 * len(months)
+    assert [e.freq for r in incremental.read_report(spark, store).collect() for e in r.reports] == [7]
