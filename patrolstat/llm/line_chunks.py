@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.columns import let
+from patrolstat.llm.columns import let, split_by_key
 from patrolstat.llm.storage import stored
 from patrolstat.sources.tables import read_table
 
@@ -58,10 +58,6 @@ def _positions(passages: DataFrame) -> DataFrame:
             .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
 
 
-def _same_row(doc_id: str) -> Column:
-    return F.col(doc_id).eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove: one row (_doc_id, _text_key, positions) per
     document that has any. ``docs`` has doc_id, text and text_key."""
@@ -70,13 +66,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
               .filter("n > 1").select(F.col("hash").alias("_hash"), F.col("next").alias("_next"), "first"))
     repeated = stored(passages.join(firsts, (F.col("hash") == F.col("_hash"))
                                     & F.col("next").eqNullSafe(F.col("_next"))).drop("_hash", "_next"))
-    # Different lines of one hash: next to never any, and they stay.
-    clashes = stored(
-        docs.join(_positions(repeated), _same_row("doc_id"))
-        .select(F.explode(let(line_chunks(F.col("text")), lambda chunks: F.transform(
-            "positions", lambda k: F.get(chunks, k)))).alias("chunk"))
-        .select("chunk.hash", F.substring_index("chunk.text", "\n", 1).alias("line")).distinct()
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("hash").alias("_hash")))
+    # Different lines of one hash: next to never any, and they stay. Lines whose
+    # hash is not repeated need no comparison and are not shuffled.
+    hashes = stored(repeated.select(F.explode(F.array("hash", "next")).alias("hash")).filter("hash IS NOT NULL")
+                    .distinct())
+    lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("line")).select(
+        F.xxhash64("line").alias("hash"), "line")
+    clashes = stored(split_by_key(lines, "hash", hashes)[0].distinct().groupBy("hash")
+                     .agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("hash").alias("_hash")))
     # Two neighbours that overlap their first occurrence, as in a line three
     # times in a row, are no second one.
     place, first = F.col("place"), F.col("first")
@@ -107,8 +104,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("new_text").cast(docs.schema["n_chars"].dataType))
     followers = F.array_intersect(positions, F.transform(positions, lambda k: k + 1))
-    return (docs.select(F.struct(*docs.columns).alias("row"), text_key)
-            .join(removed, _same_row("row.doc_id"), "left")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_key)
+    # Only texts that lose lines are shuffled; the others stay where they are.
+    shortened, whole = split_by_key(rows, "text_key", removed.select("_text_key"))
+    same_row = F.col("row.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
+    return (shortened.join(removed, same_row, "left")
+            .unionByName(whole, allowMissingColumns=True)
             .withColumn("new_text", F.when(positions.isNotNull(), F.array_join(left, "\n")))
             .select(F.when(positions.isNull(), F.col("row")).otherwise(changed).alias("row"),
                     F.coalesce(F.size(positions) - F.size(followers), F.lit(0)).alias("chunks_removed")))

@@ -20,6 +20,7 @@ from patrolstat.llm import (
     line_chunks, mixing, near_copies, packing, quality_rules, storage, text_quality, token_files,
     tokens, tool_calls, top_k, web_archives,
 )
+from patrolstat.llm.columns import split_by_key
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, path long"
 
@@ -175,6 +176,33 @@ def test_whole_passages_go_wherever_they_stand(spark):
     assert {r.row.doc_id for r in found if r.chunks_removed == 1} == {2, 3, 4, 5, 20, 22}
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    passage = prose(21, 120)
+    rows = [(k, prose(700 + k, 50), "a") for k in range(60, 0, -1)] + [(k, passage, "b") for k in (90, 80, 70)]
+    setting = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = line_chunks.remove_repeated_chunks(documents(spark, rows)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.row.doc_id: r.row.text for r in found} == {i: t for i, t, _ in rows} | {80: "", 90: ""}
+    # Rows that no join moves keep the order they came in.
+    in_order = [r.row.doc_id for r in found if r.row.doc_id <= 60]
+    assert sum(a > b for a, b in zip(in_order, in_order[1:])) >= 50
+
+
+def test_rows_are_split_by_the_keys_they_may_match(spark):
+    rows = spark.range(40_000).select("id", F.xxhash64("id").alias("key"))
+    keys = rows.filter("id % 10 = 3").select("key")
+    matching, others = split_by_key(rows, "key", keys)
+    assert matching.columns == others.columns == rows.columns
+    ids, rest = ({r.id for r in part.collect()} for part in (matching, others))
+    assert ids | rest == set(range(40_000)) and not ids & rest
+    assert set(range(3, 40_000, 10)) <= ids and len(ids) < 8_000
+    assert split_by_key(rows, "key", keys.limit(0))[1].count() == 40_000
+
+
 def test_copied_documents_leave_no_fragments(spark, scratch):
     import corpus_pipeline
 
